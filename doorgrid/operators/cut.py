@@ -187,7 +187,8 @@ def split_threshold_sweep(universe: DataFrame, thresholds: list[int],
     deepest = F.greatest(
         *[F.when(F.col(f"max_{L}") >= F.col("split_at"), F.lit(L)) for L in params.levels]
     )
-    per_tile = dens.select("geo", "quadkey", "n", split).withColumn(
+    maxes = [f"max_{L}" for L in params.levels]
+    per_tile = dens.select("geo", "quadkey", "n", *maxes, split).withColumn(
         "zoom", F.coalesce(deepest, F.lit(params.min_zoom))
     )
     turfs = per_tile.groupBy("split_at", "geo", F.expr("substring(quadkey, 1, zoom)").alias("turf")).agg(

@@ -15,9 +15,12 @@ joins on ``(geo, level, cell)``:
    the ``K`` smallest ids per position can ever be chosen; the rest are
    dropped before anything else (a partial top-K before the shuffle). Query
    points at one exact position share one search.
-4. For each query point, the finest level whose 3x3x3 block of cubes around
-   it holds at least ``min(K, candidates in the area)`` candidates bounds the
-   K-th distance by the farthest corner of that block, ``r``.
+4. For each query point, the finest level whose own cube holds at least
+   ``need = min(K, candidates in the area)`` candidates is found by a lookup
+   against per-cube counts. Up to two levels finer, the 3x3x3 block of cubes
+   around the point may already hold ``need``. Any cube or block holding
+   ``need`` candidates bounds the K-th distance by its farthest corner; the
+   smaller bound is ``r``.
 5. The block of 27 cubes at the first level whose side is at least
    ``r + 2 mm`` then contains every candidate that can be among the K
    nearest; a 2 mm margin keeps mm-rounded ties exact. Cubes farther than
@@ -114,54 +117,81 @@ def nearest_k(
         "*", F.col("_lv.lvl").alias("lvl"), *_cells(F.col("_lv.side"))
     ).drop("_lv")
 
-    # How many candidates each 3x3x3 block holds, per level and centre cube.
+    # Candidates per cube, per level, and per area.
     cube_counts = cand_lv.groupBy("geo", "lvl", "cx", "cy", "cz").agg(F.count(F.lit(1)).alias("n"))
+    totals = cand.groupBy("geo").agg(F.count(F.lit(1)).alias("total"))
     offs = F.explode(
         F.array(*[F.struct(F.lit(a).alias("dx"), F.lit(b).alias("dy"), F.lit(c).alias("dz"))
                   for a, b, c in _OFFSETS])
     ).alias("_o")
-    block_counts = (
-        cube_counts.select("*", offs)
-        .select(
-            "geo", "lvl",
-            (F.col("cx") + F.col("_o.dx")).alias("cx"),
-            (F.col("cy") + F.col("_o.dy")).alias("cy"),
-            (F.col("cz") + F.col("_o.dz")).alias("cz"),
-            "n",
-        )
-        .groupBy("geo", "lvl", "cx", "cy", "cz")
-        .agg(F.sum("n").alias("block_n"))
-    )
-    totals = cand.groupBy("geo").agg(F.count(F.lit(1)).alias("total"))
 
-    # Distinct query positions and the finest level whose block is full enough.
-    points = _with_xyz(queries.where(usable).select("geo", "lat", "lon").distinct())
+    def side_of(level: F.Column) -> F.Column:
+        return F.lit(base_cell_m) * F.pow(F.lit(2.0), level)
+
+    def corner_radius(level: F.Column, reach: int) -> F.Column:
+        """Farthest distance from the point to a corner of the block of cubes
+        within ``reach`` cubes of its own cube at ``level``."""
+        side = side_of(level)
+
+        def far(axis: str) -> F.Column:
+            c = F.floor(F.col(axis) / side)
+            return F.greatest(F.col(axis) - (c - reach) * side, (c + 1 + reach) * side - F.col(axis))
+
+        return F.sqrt(far("_x") ** 2 + far("_y") ** 2 + far("_z") ** 2)
+
+    # Distinct query positions; ``need`` candidates must be found for each.
+    points = _with_xyz(queries.where(usable).select("geo", "lat", "lon").distinct()).join(
+        totals, "geo"
+    ).withColumn("need", F.least(F.lit(big_k).cast("long"), F.col("total"))).drop("total")
+    point_key = ["geo", "lat", "lon"]
+
+    # The finest level whose own cube holds ``need`` candidates: a lookup per
+    # level against the cube counts, no pairs.
     point_lv = points.select("*", _level_column(sizes)).select(
-        "geo", "lat", "lon", F.col("_lv.lvl").alias("lvl"), *_cells(F.col("_lv.side"))
+        *point_key, "need", F.col("_lv.lvl").alias("lvl"), *_cells(F.col("_lv.side"))
     )
-    first_full = (
-        point_lv.join(block_counts, ["geo", "lvl", "cx", "cy", "cz"])
-        .join(totals, "geo")
-        .where(F.col("block_n") >= F.least(F.lit(big_k).cast("long"), F.col("total")))
-        .groupBy("geo", "lat", "lon")
-        .agg(F.min("lvl").alias("lvl0"))
+    own = (
+        point_lv.join(cube_counts, ["geo", "lvl", "cx", "cy", "cz"])
+        .where(F.col("n") >= F.col("need"))
+        .groupBy(*point_key)
+        .agg(F.min("lvl").alias("lvl_own"))
+    )
+    located = points.join(own, point_key)
+
+    # Two levels finer, the 3x3x3 block around the point often already holds
+    # ``need`` candidates and gives a tighter bound.
+    finer = F.explode(F.array(F.col("lvl_own") - 2, F.col("lvl_own") - 1)).alias("lvl")
+    blocks = (
+        located.select(*point_key, "_x", "_y", "_z", "need", finer)
+        .where(F.col("lvl") >= 0)
+        .select("*", offs)
+        .select(
+            *point_key, "_x", "_y", "_z", "need", "lvl",
+            *[
+                (F.floor(F.col(a) / side_of(F.col("lvl"))) + F.col(f"_o.{d}")).alias(c)
+                for a, d, c in (("_x", "dx", "cx"), ("_y", "dy", "cy"), ("_z", "dz", "cz"))
+            ],
+        )
+        .join(cube_counts, ["geo", "lvl", "cx", "cy", "cz"])
+        .groupBy(*point_key, "_x", "_y", "_z", "need", "lvl")
+        .agg(F.sum("n").alias("block_n"))
+        .where(F.col("block_n") >= F.col("need"))
+        .groupBy(*point_key)
+        .agg(F.min("lvl").alias("lvl_block"))
     )
 
-    side0 = F.lit(base_cell_m) * F.pow(F.lit(2.0), F.col("lvl0"))
-
-    def far(axis: str) -> F.Column:
-        c = F.floor(F.col(axis) / side0)
-        return F.greatest(F.col(axis) - (c - 1) * side0, (c + 2) * side0 - F.col(axis))
-
-    radius = F.sqrt(far("_x") ** 2 + far("_y") ** 2 + far("_z") ** 2) + _MARGIN_M
-    search = points.join(first_full, ["geo", "lat", "lon"]).withColumn("_r", radius)
-    step = (
-        F.when(side0 >= F.col("_r"), 0)
-        .when(side0 * 2 >= F.col("_r"), 1)
-        .when(side0 * 4 >= F.col("_r"), 2)
-        .otherwise(3)
+    # Every one of the K nearest lies within ``_r``. Search the 27 cubes at
+    # the first level whose side is at least ``_r``.
+    search = located.join(blocks, point_key, "left").withColumn(
+        "_r",
+        F.least(
+            corner_radius(F.col("lvl_own"), 0),
+            F.coalesce(corner_radius(F.col("lvl_block"), 1), F.lit(float("inf"))),
+        ) + _MARGIN_M,
     )
-    search = search.withColumn("lvl", F.least(F.col("lvl0") + step, F.lit(top)))
+    lvl = F.greatest(F.ceil(F.log2(F.col("_r") / base_cell_m)), F.lit(0))
+    lvl = F.when(side_of(lvl) < F.col("_r"), lvl + 1).otherwise(lvl)
+    search = search.withColumn("lvl", F.least(lvl, F.lit(top)).cast("int"))
     side = F.lit(base_cell_m) * F.pow(F.lit(2.0), F.col("lvl"))
 
     # The 27 cubes around each point at its search level, minus cubes whose

@@ -33,7 +33,7 @@ def _quadkey(lat: str, lon: str, z: int) -> str:
     y = (f"least(greatest(CAST(floor({n} * (0.5 - ln((1 + {s}) / (1 - {s})) / (4 * pi()))) "
          f"AS BIGINT), 0), {n - 1})")
     digits = (f"array_to_string(list_transform(range({z - 1}, -1, -1), "
-              f"i -> (({x} >> i) & 1) + 2 * (({y} >> i) & 1)), '')")
+              f"lambda i: (({x} >> i) & 1) + 2 * (({y} >> i) & 1)), '')")
     return f"CASE WHEN {_valid(lat, lon)} THEN {digits} END"
 
 
@@ -69,14 +69,14 @@ dc AS (SELECT u.id,
 cz AS (SELECT id, CASE WHEN max_14 >= 20 THEN 14 WHEN max_13 >= 20 THEN 13
                        WHEN max_12 >= 20 THEN 12 WHEN max_11 >= 20 THEN 11
                        WHEN max_10 >= 20 THEN 10 ELSE 9 END AS zoom FROM dc),
-at AS (SELECT u.*, cz.zoom, substr(u.quadkey, 1, cz.zoom) AS turf FROM u JOIN cz USING (id)),
+asg AS (SELECT u.*, cz.zoom, substr(u.quadkey, 1, cz.zoom) AS turf FROM u JOIN cz USING (id)),
 nt AS (SELECT geo, turf, count(DISTINCT id) AS turf_size,
               row_number() OVER (PARTITION BY geo ORDER BY count(DISTINCT id) DESC,
                                  turf ASC NULLS LAST) AS rank
-       FROM at GROUP BY geo, turf),
+       FROM asg GROUP BY geo, turf),
 nt2 AS (SELECT *, {_LABEL.format(geo='geo', rank='rank')} AS list_number FROM nt),
-sz AS (SELECT at.*, nt2.turf_size FROM at JOIN nt2
-         ON at.geo IS NOT DISTINCT FROM nt2.geo AND at.turf IS NOT DISTINCT FROM nt2.turf)"""
+sz AS (SELECT asg.*, nt2.turf_size FROM asg JOIN nt2
+         ON asg.geo IS NOT DISTINCT FROM nt2.geo AND asg.turf IS NOT DISTINCT FROM nt2.turf)"""
 
 # Brute-force nearest eligible neighbour and the one-pass merge.
 MERGE_CTE = f"""{CUT_CTE},
@@ -119,7 +119,7 @@ DENSEST_CHILD_SQL = f"WITH {CUT_CTE} SELECT * FROM dc"
 
 CHOOSE_ZOOM_SQL = f"WITH {CUT_CTE} SELECT id, CAST(zoom AS INTEGER) AS zoom FROM cz"
 
-ASSIGN_TURFS_SQL = f"WITH {CUT_CTE} SELECT id, geo, quadkey, CAST(zoom AS INTEGER) AS zoom, turf FROM at"
+ASSIGN_TURFS_SQL = f"WITH {CUT_CTE} SELECT id, geo, quadkey, CAST(zoom AS INTEGER) AS zoom, turf FROM asg"
 
 NUMBER_TURFS_SQL = f"WITH {CUT_CTE} SELECT geo, turf, turf_size, rank, list_number FROM nt2"
 
@@ -173,12 +173,12 @@ QUALIFY row_number() OVER (PARTITION BY a.id ORDER BY dist_mm, b.id) = 1"""
 LAUNCH_POINTS_SQL = f"""WITH {CUT_CTE},
 tl AS (SELECT geo, turf AS tile, count(DISTINCT id) AS n,
               CAST(count(DISTINCT id) * pow(4.0, length(turf) - 14) AS DOUBLE) AS density
-       FROM at WHERE geo IS NOT NULL AND turf IS NOT NULL GROUP BY geo, turf),
+       FROM asg WHERE geo IS NOT NULL AND turf IS NOT NULL GROUP BY geo, turf),
 xy AS (SELECT *, length(tile) AS z,
               list_sum(list_transform(range(1, length(tile) + 1),
-                  i -> (CAST(substr(tile, i, 1) AS INTEGER) % 2) * pow(2, length(tile) - i))) AS x,
+                  lambda i: (CAST(substr(tile, i, 1) AS INTEGER) % 2) * pow(2, length(tile) - i))) AS x,
               list_sum(list_transform(range(1, length(tile) + 1),
-                  i -> (CAST(substr(tile, i, 1) AS INTEGER) // 2) * pow(2, length(tile) - i))) AS y
+                  lambda i: (CAST(substr(tile, i, 1) AS INTEGER) // 2) * pow(2, length(tile) - i))) AS y
        FROM tl)
 SELECT geo, tile, n, density,
        row_number() OVER (PARTITION BY geo ORDER BY density DESC, tile) AS rank,

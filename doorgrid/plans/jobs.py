@@ -43,7 +43,13 @@ from doorgrid.plans.pipeline import (
     turf_assignments as _assignment_stage,
 )
 from doorgrid.sources import tables
-from doorgrid.sources.storage import read_stored, table_location, write_table
+from doorgrid.sources.storage import (
+    fingerprint,
+    read_stored,
+    table_location,
+    work_table,
+    write_table,
+)
 
 DEFAULT = TurfParams()
 WALK_LIST_DOORS = 40
@@ -68,8 +74,23 @@ def _universe(spark: SparkSession, d: str, params: TurfParams = DEFAULT, where=N
                            geo if geo is not None else params.geo, where, params.max_zoom)
 
 
+def _key(spark: SparkSession, d: str, *extra) -> str:
+    names = ("targets", "person_quadkeys")
+    return fingerprint(spark, [tables.table_path(d, n) for n in names], *extra)
+
+
 def _assigned(spark: SparkSession, d: str, params: TurfParams = DEFAULT) -> DataFrame:
-    return cut.assign_turfs(_universe(spark, d, params), params)
+    """First-stage turfs, stored once per input, so every later branch of a job
+    (sizes, neighbour search, numbering) scans a table instead of re-running
+    the cut."""
+    return work_table(spark, "assigned", _key(spark, d, params),
+                      lambda: cut.assign_turfs(_universe(spark, d, params), params))
+
+
+def _stored_universe(spark: SparkSession, d: str) -> DataFrame:
+    """The universe, stored once per input, for jobs that read it several times."""
+    return work_table(spark, "universe", _key(spark, d, DEFAULT),
+                      lambda: _universe(spark, d))
 
 
 def _stored_run(spark: SparkSession, d: str, name: str, params: TurfParams = DEFAULT,
@@ -80,7 +101,10 @@ def _stored_run(spark: SparkSession, d: str, name: str, params: TurfParams = DEF
 
 
 def _final(spark: SparkSession, d: str) -> DataFrame:
-    return _stored_run(spark, d, "turf_run")
+    """Final lists with default parameters, stored once per input for reports."""
+    key = _key(spark, d, DEFAULT)
+    return work_table(spark, "final_lists", key,
+                      lambda: _stored_run(spark, d, f"work/turf_run-{key}"))
 
 
 # ---------------------------------------------------------------- the cut
@@ -289,7 +313,7 @@ def turf_assignments(spark: SparkSession, d: str) -> DataFrame:
 
 def final_lists(spark: SparkSession, d: str) -> DataFrame:
     """The final list table handed to field teams."""
-    return _final(spark, d).select(*FINAL_COLUMNS)
+    return _stored_run(spark, d, "turf_run").select(*FINAL_COLUMNS)
 
 
 def filtered_turf_run(spark: SparkSession, d: str) -> DataFrame:
@@ -373,9 +397,9 @@ def _doors(universe: DataFrame) -> DataFrame:
 
 def nearest_doors(spark: SparkSession, d: str) -> DataFrame:
     """The 40 doors nearest each launch point of its area."""
-    u = _universe(spark, d)
-    points = planning.launch_points(cut.assign_turfs(u, DEFAULT))
-    return planning.nearest_doors(points, _doors(u), WALK_LIST_DOORS).select(
+    assigned = _assigned(spark, d)
+    points = planning.launch_points(assigned)
+    return planning.nearest_doors(points, _doors(assigned), WALK_LIST_DOORS).select(
         "geo", "tile", "id", "door_rank", "dist_mm"
     )
 
@@ -399,12 +423,12 @@ def walk_list_radius(spark: SparkSession, d: str) -> DataFrame:
 
 def launch_walk_lists(spark: SparkSession, d: str) -> DataFrame:
     """Walk lists of the ten densest points per area, with names and addresses."""
-    u = _universe(spark, d)
-    points = planning.top_launch_points(cut.assign_turfs(u, DEFAULT), 10)
-    doors = planning.nearest_doors(points, _doors(u), WALK_LIST_DOORS)
+    assigned = _assigned(spark, d)
+    points = planning.top_launch_points(assigned, 10)
+    doors = planning.nearest_doors(points, _doors(assigned), WALK_LIST_DOORS)
     lists = (
         doors.join(points.select("geo", "tile", F.col("rank").alias("point_rank")), ["geo", "tile"])
-        .join(u.select("id", "name", "address"), "id")
+        .join(assigned.select("id", "name", "address"), "id")
         .select("geo", "tile", "point_rank", "door_rank", "id", "name", "address", "dist_mm")
     )
     path = table_location(spark, "walk_lists/launch")
@@ -414,7 +438,7 @@ def launch_walk_lists(spark: SparkSession, d: str) -> DataFrame:
 
 def staging_walk_lists(spark: SparkSession, d: str) -> DataFrame:
     """The 40 nearest targets of its county for each staging location."""
-    u = _universe(spark, d)
+    u = _stored_universe(spark, d)
     places = tables.read_staging_locations(spark, d).select(
         F.col("county_code").alias("geo"), "location_id", F.col("latitude").alias("lat"),
         F.col("longitude").alias("lon"),
@@ -428,7 +452,7 @@ def staging_walk_lists(spark: SparkSession, d: str) -> DataFrame:
 
 def nearest_neighbor_distance(spark: SparkSession, d: str) -> DataFrame:
     """Distance from every located target to its nearest other target of its area."""
-    located = _universe(spark, d).where(
+    located = _stored_universe(spark, d).where(
         F.col("geo").isNotNull() & valid_coordinates("lat", "lon")
     )
     q = located.select("geo", F.col("id").alias("qid"), "lat", "lon")

@@ -70,3 +70,40 @@ def checkpoint(df: DataFrame) -> DataFrame:
     """Materialise ``df`` reliably and cut its lineage."""
     ensure_checkpoint_dir(_session(df))
     return df.checkpoint(eager=True)
+
+
+def fingerprint(spark: SparkSession, paths: list[str], *extra) -> str:
+    """Short hash of input locations (size, file count and modification time)
+    and any extra values, naming work tables derived from exactly those inputs."""
+    import hashlib
+
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = []
+    for p in paths:
+        path = jvm.org.apache.hadoop.fs.Path(p)
+        fs = path.getFileSystem(conf)
+        status = fs.getFileStatus(path)
+        summary = fs.getContentSummary(path)
+        parts.append((p, summary.getLength(), summary.getFileCount(), status.getModificationTime()))
+    return hashlib.sha1(repr((parts, extra)).encode()).hexdigest()[:16]
+
+
+def _complete(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
+def work_table(spark: SparkSession, name: str, key: str, build) -> DataFrame:
+    """A derived table stored once per input fingerprint ``key``.
+
+    ``build()`` returns the DataFrame to store. A complete table for the same
+    key is read instead of rebuilt, and is never overwritten, so frames
+    already reading it stay valid. Writing it cuts the lineage of everything
+    built on top.
+    """
+    path = table_location(spark, f"work/{name}-{key}")
+    if not _complete(spark, path):
+        write_table(build(), path)
+    return read_stored(spark, path)
