@@ -53,9 +53,14 @@ from doorgrid.sources.storage import (
 
 DEFAULT = TurfParams()
 WALK_LIST_DOORS = 40
-ACTIVE_FILTER = (F.lower(F.trim(F.col("registration_status"))) == "active") & (
-    F.col("support_score") >= 50
-)
+
+
+def active_filter() -> F.Column:
+    """The usual targeting filter: an active registration (any case, surrounding
+    spaces ignored) and a support score of at least 50."""
+    return (F.lower(F.trim(F.col("registration_status"))) == "active") & (
+        F.col("support_score") >= 50
+    )
 
 
 # ---------------------------------------------------------------- inputs
@@ -116,7 +121,7 @@ def build_universe(spark: SparkSession, d: str) -> DataFrame:
 
 def build_filtered_universe(spark: SparkSession, d: str) -> DataFrame:
     """The universe of active registrations with a support score of 50 or more."""
-    return _universe(spark, d, where=ACTIVE_FILTER).select(*UNIVERSE_COLUMNS)
+    return _universe(spark, d, where=active_filter()).select(*UNIVERSE_COLUMNS)
 
 
 def tile_counts(spark: SparkSession, d: str) -> DataFrame:
@@ -318,7 +323,7 @@ def final_lists(spark: SparkSession, d: str) -> DataFrame:
 
 def filtered_turf_run(spark: SparkSession, d: str) -> DataFrame:
     """The full run over active targets with a support score of 50 or more."""
-    return _stored_run(spark, d, "filtered_turf_run", where=ACTIVE_FILTER).select(*FINAL_COLUMNS)
+    return _stored_run(spark, d, "filtered_turf_run", where=active_filter()).select(*FINAL_COLUMNS)
 
 
 def turfs_by_house_district(spark: SparkSession, d: str) -> DataFrame:

@@ -11,14 +11,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from doorgrid.operators.cut import assign_turfs
 from doorgrid.operators.lists import attach_numbers, number_turfs
 from doorgrid.operators.merge import merge_small_turfs, with_turf_sizes
 from doorgrid.operators.universe import ADDRESS_COLUMNS, build_universe
 from doorgrid.params import TurfParams
-from doorgrid.sources.storage import read_stored, table_location, write_table
+from doorgrid.sources.storage import checkpoint, read_stored, table_location, write_table
 
 CUT_COLUMNS = ["id", "name", *ADDRESS_COLUMNS, "geo", "lat", "lon", "quadkey", "zoom", "turf"]
 ASSIGNMENT_COLUMNS = [
@@ -90,14 +89,9 @@ def run_pipeline(
 
 
 def final_lists_from_universe(universe: DataFrame, params: TurfParams = TurfParams()) -> DataFrame:
-    """All three stages in one plan, without storing anything."""
-    return final_lists(turf_assignments(cut(universe, params), params), params)
+    """All three stages without stored tables, checkpointing after each stage
+    so that no plan carries the whole run."""
+    stage_one = checkpoint(cut(universe, params))
+    stage_two = checkpoint(turf_assignments(stage_one, params))
+    return final_lists(stage_two, params)
 
-
-def nullable_final_turf_reason() -> Column:
-    """Why a record ends on no list: no key, no area, or no eligible recipient."""
-    return (
-        F.when(F.col("quadkey").isNull(), "no_key")
-        .when(F.col("geo").isNull(), "no_geo")
-        .otherwise("no_recipient")
-    )
