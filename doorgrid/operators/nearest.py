@@ -146,43 +146,49 @@ def nearest_k(
     point_key = ["geo", "lat", "lon"]
 
     # The finest level whose own cube holds ``need`` candidates: a lookup per
-    # level against the cube counts, no pairs.
-    point_lv = points.select("*", _level_column(sizes)).select(
-        *point_key, "need", F.col("_lv.lvl").alias("lvl"), *_cells(F.col("_lv.side"))
+    # level against the cube counts, no pairs. The point's own columns ride
+    # along in the grouping, so nothing is joined back.
+    carried = [*point_key, "_x", "_y", "_z", "need"]
+    point_lv = points.select(*carried, _level_column(sizes)).select(
+        *carried, F.col("_lv.lvl").alias("lvl"), *_cells(F.col("_lv.side"))
     )
-    own = (
+    located = (
         point_lv.join(cube_counts, ["geo", "lvl", "cx", "cy", "cz"])
         .where(F.col("n") >= F.col("need"))
-        .groupBy(*point_key)
+        .groupBy(*carried)
         .agg(F.min("lvl").alias("lvl_own"))
     )
-    located = points.join(own, point_key)
 
-    # Two levels finer, the 3x3x3 block around the point often already holds
-    # ``need`` candidates and gives a tighter bound.
+    # One and two levels finer, the 3x3x3 block around the point often already
+    # holds ``need`` candidates and gives a tighter bound. Both blocks are
+    # summed in one aggregate; the left join keeps points with empty blocks.
     finer = F.explode(F.array(F.col("lvl_own") - 2, F.col("lvl_own") - 1)).alias("lvl")
-    blocks = (
-        located.select(*point_key, "_x", "_y", "_z", "need", finer)
-        .where(F.col("lvl") >= 0)
+    block_sum = (
+        located.select(*carried, "lvl_own", finer)
         .select("*", offs)
         .select(
-            *point_key, "_x", "_y", "_z", "need", "lvl",
+            *carried, "lvl_own", "lvl",
             *[
                 (F.floor(F.col(a) / side_of(F.col("lvl"))) + F.col(f"_o.{d}")).alias(c)
                 for a, d, c in (("_x", "dx", "cx"), ("_y", "dy", "cy"), ("_z", "dz", "cz"))
             ],
         )
-        .join(cube_counts, ["geo", "lvl", "cx", "cy", "cz"])
-        .groupBy(*point_key, "_x", "_y", "_z", "need", "lvl")
-        .agg(F.sum("n").alias("block_n"))
-        .where(F.col("block_n") >= F.col("need"))
-        .groupBy(*point_key)
-        .agg(F.min("lvl").alias("lvl_block"))
+        .join(cube_counts, ["geo", "lvl", "cx", "cy", "cz"], "left")
+        .groupBy(*carried, "lvl_own")
+        .agg(*[
+            F.coalesce(F.sum(F.when(F.col("lvl") == F.col("lvl_own") - d, F.col("n"))), F.lit(0))
+            .alias(f"_b{d}") for d in (1, 2)
+        ])
     )
+    lvl_block = (
+        F.when((F.col("lvl_own") >= 2) & (F.col("_b2") >= F.col("need")), F.col("lvl_own") - 2)
+        .when((F.col("lvl_own") >= 1) & (F.col("_b1") >= F.col("need")), F.col("lvl_own") - 1)
+    )
+    blocks = block_sum.withColumn("lvl_block", lvl_block)
 
     # Every one of the K nearest lies within ``_r``. Search the 27 cubes at
     # the first level whose side is at least ``_r``.
-    search = located.join(blocks, point_key, "left").withColumn(
+    search = blocks.withColumn(
         "_r",
         F.least(
             corner_radius(F.col("lvl_own"), 0),
