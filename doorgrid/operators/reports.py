@@ -170,13 +170,15 @@ def densest_tiles(universe: DataFrame, top_n: int = 10) -> DataFrame:
 def sample_members(final: DataFrame, per_turf: int = 3, seed: int = 17) -> DataFrame:
     """``min(per_turf, size)`` members drawn uniformly from every final turf.
 
-    A random sort key per member and a per-turf ``row_number`` limit, which
-    Spark applies partially before the shuffle.
+    Members are ordered by a seeded 64-bit hash of their id, a uniform random
+    order over seeds that is the same on every recomputation, so a task rerun
+    after a lost executor draws the same members. The per-turf ``row_number``
+    limit is applied partially before the shuffle.
     """
     turfs = final.where(F.col("geo").isNotNull() & F.col("final_turf").isNotNull())
     w = Window.partitionBy("geo", "final_turf").orderBy(F.col("_u"), F.col("id"))
     return (
-        turfs.withColumn("_u", F.rand(seed))
+        turfs.withColumn("_u", F.xxhash64(F.col("id"), F.lit(seed)))
         .withColumn("_r", F.row_number().over(w))
         .where(F.col("_r") <= per_turf)
         .select("geo", "final_turf", "final_list_number", "id")

@@ -201,6 +201,15 @@ QUALIFY door_rank <= 40"""
 
 NEAREST_DOORS_SQL = _nearest_doors_sql()
 
+NEAREST_STAGING_LOCATION_SQL = f"""WITH {UNIVERSE_CTE},
+v AS (SELECT * FROM u WHERE geo IS NOT NULL AND {_valid('lat', 'lon')}),
+s AS (SELECT * FROM staging_locations WHERE county_code IS NOT NULL
+        AND {_valid('latitude', 'longitude')})
+SELECT v.id, v.geo, s.location_id,
+       {_dist_mm('v.lat', 'v.lon', 's.latitude', 's.longitude')} AS dist_mm
+FROM v JOIN s ON v.geo = s.county_code
+QUALIFY row_number() OVER (PARTITION BY v.id ORDER BY dist_mm, s.location_id) = 1"""
+
 VALIDATE_TARGETS_SQL = f"""
 WITH p AS (SELECT id, count(*) > 1 AS repeated_row,
                   bool_or(address_latitude IS NULL OR address_longitude IS NULL) AS missing_coordinates,
@@ -264,5 +273,6 @@ def oracle_queries() -> dict[str, str]:
         "launch_points": LAUNCH_POINTS_SQL,
         "nearest_doors": NEAREST_DOORS_SQL,
         "validate_targets": VALIDATE_TARGETS_SQL,
+        "nearest_staging_location": NEAREST_STAGING_LOCATION_SQL,
         "upsert_target_changes": UPSERT_TARGET_CHANGES_SQL,
     }

@@ -566,3 +566,23 @@ def balance_turfs_to_range(spark: SparkSession, d: str) -> DataFrame:
     """Split large and merge small turfs until sizes fall in 10..20 where possible."""
     from doorgrid.operators.refine import balance_turfs
     return balance_turfs(_universe(spark, d), _keys(spark, d), 10, 20)
+
+
+def nearest_staging_location(spark: SparkSession, d: str) -> DataFrame:
+    """For each located target, the nearest staging location of its county.
+
+    Assigns every door to the team that leaves from the closest place. Ties go
+    to the smaller location id; targets in a county without a located staging
+    place get no row.
+    """
+    u = _stored_universe(spark, d)
+    targets = u.where(F.col("geo").isNotNull() & valid_coordinates("lat", "lon")).select(
+        "geo", F.col("id").alias("qid"), "lat", "lon"
+    )
+    places = tables.read_staging_locations(spark, d).select(
+        F.col("county_code").alias("geo"), F.col("location_id").alias("cid"),
+        F.col("latitude").alias("lat"), F.col("longitude").alias("lon"),
+    )
+    return nearest_k(targets, places, 1).select(
+        F.col("qid").alias("id"), "geo", F.col("cid").alias("location_id"), "dist_mm"
+    )
