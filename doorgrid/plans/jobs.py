@@ -45,6 +45,7 @@ from doorgrid.plans.pipeline import (
 from doorgrid.sources import tables
 from doorgrid.sources.storage import (
     fingerprint,
+    is_complete,
     read_stored,
     table_location,
     work_table,
@@ -107,9 +108,11 @@ def _stored_run(spark: SparkSession, d: str, name: str, params: TurfParams = DEF
 
 def _final(spark: SparkSession, d: str) -> DataFrame:
     """Final lists with default parameters, stored once per input for reports."""
-    key = _key(spark, d, DEFAULT)
-    return work_table(spark, "final_lists", key,
-                      lambda: _stored_run(spark, d, f"work/turf_run-{key}"))
+    name = f"work/turf_run-{_key(spark, d, DEFAULT)}/"
+    paths = StagePaths.under(spark, name)
+    if is_complete(spark, paths.final):
+        return read_stored(spark, paths.final)
+    return _stored_run(spark, d, name)
 
 
 # ---------------------------------------------------------------- the cut

@@ -89,7 +89,8 @@ def fingerprint(spark: SparkSession, paths: list[str], *extra) -> str:
     return hashlib.sha1(repr((parts, extra)).encode()).hexdigest()[:16]
 
 
-def _complete(spark: SparkSession, path: str) -> bool:
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """True when a table was fully written at ``path``."""
     jvm = spark.sparkContext._jvm
     marker = jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
     return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
@@ -104,6 +105,6 @@ def work_table(spark: SparkSession, name: str, key: str, build) -> DataFrame:
     built on top.
     """
     path = table_location(spark, f"work/{name}-{key}")
-    if not _complete(spark, path):
+    if not is_complete(spark, path):
         write_table(build(), path)
     return read_stored(spark, path)
