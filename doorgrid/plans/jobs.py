@@ -54,6 +54,7 @@ from doorgrid.sources.storage import (
 
 DEFAULT = TurfParams()
 WALK_LIST_DOORS = 40
+EXPORT_WRITERS = 8
 
 
 def active_filter() -> F.Column:
@@ -338,7 +339,10 @@ def export_lists_by_geo(spark: SparkSession, d: str) -> DataFrame:
     """Final lists stored as one folder per area; a rerun replaces those folders."""
     listed = _final(spark, d).where(F.col("final_list_number").isNotNull())
     path = table_location(spark, "exports/lists_by_geo")
-    (listed.repartition("geo").write.mode("overwrite")
+    # Each area is spread over up to EXPORT_WRITERS tasks by a hash of the id,
+    # so a very large area is written in parallel, with a bounded file count.
+    salt = F.pmod(F.xxhash64("id"), F.lit(EXPORT_WRITERS))
+    (listed.repartition("geo", salt).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("geo").parquet(path))
     return listed.select(*FINAL_COLUMNS)
 

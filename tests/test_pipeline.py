@@ -48,3 +48,13 @@ def test_filtered_run_uses_only_filtered_ids(spark, small_dir):
     filtered = jobs.build_filtered_universe(spark, small_dir)
     assert out.select("id").exceptAll(filtered.select("id")).count() == 0
     assert out.count() == filtered.count()
+
+
+def test_export_rerun_replaces_area_folders(spark, small_dir):
+    first = jobs.export_lists_by_geo(spark, small_dir).count()
+    jobs.export_lists_by_geo(spark, small_dir)
+    root = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "doorgrid", "exports",
+                        "lists_by_geo")
+    stored = spark.read.parquet(root)
+    assert stored.count() == first
+    assert stored.select("id").distinct().count() == first
