@@ -56,9 +56,9 @@ def build_universe(
     the key is computed from the coordinates instead.
     """
     geo_col = F.col(geo) if isinstance(geo, str) else geo
-    base = distinct_targets(targets)
-    if where is not None:
-        base = base.where(where)
+    # Rows sharing an id are copies, so filtering before removing the copies
+    # gives the same rows and shuffles fewer of them.
+    base = distinct_targets(targets if where is None else targets.where(where))
     base = base.select(
         "id",
         geo_col.alias("geo"),
