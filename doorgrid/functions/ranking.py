@@ -47,8 +47,6 @@ def null_safe_join(
     return left.join(renamed, cond, how).drop(*[f"_r_{c}" for c in cols])
 
 
-_null_safe_join = null_safe_join
-
 
 def rank_within(
     df: DataFrame,
@@ -98,8 +96,8 @@ def rank_within(
     w3 = Window.partitionBy(group, metric, "_key_null", "_bucket").orderBy(F.col(key).asc())
     local = tagged.withColumn("_in_bucket", F.row_number().over(w3))
 
-    out = _null_safe_join(local, by_metric, [group, metric])
-    out = _null_safe_join(out, by_bucket, [group, metric, "_key_null", "_bucket"])
+    out = null_safe_join(local, by_metric, [group, metric])
+    out = null_safe_join(out, by_bucket, [group, metric, "_key_null", "_bucket"])
     return out.withColumn(
         rank_col,
         (F.col("_before_metric") + F.col("_before_bucket") + F.col("_in_bucket")).cast("long"),
