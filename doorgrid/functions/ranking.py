@@ -47,7 +47,6 @@ def null_safe_join(
     return left.join(renamed, cond, how).drop(*[f"_r_{c}" for c in cols])
 
 
-
 def rank_within(
     df: DataFrame,
     group: str,
