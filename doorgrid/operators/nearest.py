@@ -43,15 +43,23 @@ from pyspark.sql import functions as F
 from doorgrid.functions.geo import EARTH_RADIUS_M, haversine_mm, unit_xyz, valid_coordinates
 
 BASE_CELL_M = 25.0
+MAX_FINE_CELL_M = 500_000.0
 _MARGIN_M = 0.002
 _OFFSETS = list(itertools.product((-1, 0, 1), repeat=3))
 
 
 def cell_sizes(base: float = BASE_CELL_M) -> list[float]:
-    """Cube sides per level, doubling until one cube spans the whole Earth."""
+    """Cube sides per level: doubling from ``base`` up to a few hundred
+    kilometres, then one level whose single cube holds the whole Earth.
+    Searches wider than the finest levels are rare, so the levels between
+    are left out; the whole-Earth level still bounds every search."""
     sizes = [base]
-    while sizes[-1] <= 2 * EARTH_RADIUS_M + 1.0:
+    while sizes[-1] * 2 <= MAX_FINE_CELL_M:
         sizes.append(sizes[-1] * 2)
+    whole = sizes[-1]
+    while whole <= 2 * EARTH_RADIUS_M + 1.0:
+        whole *= 2
+    sizes.append(whole)
     return sizes
 
 
@@ -125,8 +133,14 @@ def nearest_k(
                   for a, b, c in _OFFSETS])
     ).alias("_o")
 
+    side_table = F.array(*[F.lit(x) for x in sizes])
+
     def side_of(level: F.Column) -> F.Column:
-        return F.lit(base_cell_m) * F.pow(F.lit(2.0), level)
+        # Levels below 0 (asked for by the finer-block step) never match a cube
+        # count, so any side serves them.
+        # (``when`` rather than ``greatest``, which would turn NULL into 0.)
+        clamped = F.when(level < 0, F.lit(0)).otherwise(level).cast("int")
+        return F.element_at(side_table, clamped + 1)
 
     def corner_radius(level: F.Column, reach: int) -> F.Column:
         """Farthest distance from the point to a corner of the block of cubes
@@ -195,10 +209,10 @@ def nearest_k(
             F.coalesce(corner_radius(F.col("lvl_block"), 1), F.lit(float("inf"))),
         ) + _MARGIN_M,
     )
-    lvl = F.greatest(F.ceil(F.log2(F.col("_r") / base_cell_m)), F.lit(0))
-    lvl = F.when(side_of(lvl) < F.col("_r"), lvl + 1).otherwise(lvl)
+    lvl = F.least(F.greatest(F.ceil(F.log2(F.col("_r") / base_cell_m)), F.lit(0)), F.lit(top))
+    lvl = F.when((lvl < top) & (side_of(lvl) < F.col("_r")), lvl + 1).otherwise(lvl)
     search = search.withColumn("lvl", F.least(lvl, F.lit(top)).cast("int"))
-    side = F.lit(base_cell_m) * F.pow(F.lit(2.0), F.col("lvl"))
+    side = side_of(F.col("lvl"))
 
     # The 27 cubes around each point at its search level, minus cubes whose
     # nearest face is farther than the radius.
