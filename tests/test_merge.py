@@ -83,3 +83,57 @@ def test_iterated_merge_reaches_a_fixed_point(spark, stage_one):
     out = {r.id: (r.final_turf, r.moves) for r in iterated_merge(stage_one, PARAMS).collect()}
     assert out[13] == ("00", 1) and out[14][0] == "01"
     assert out[15] == ("00", 0)
+
+
+def _iterate_by_hand(rows, params, max_rounds=10):
+    """Plain-Python rounds of the merge: sizes at each round's start, nearest
+    eligible other target (ties to the smaller id), stop when nothing moves."""
+    import math
+
+    def dist_mm(a, b):
+        p1, p2 = math.radians(a[0]), math.radians(b[0])
+        dl = math.radians(b[1]) - math.radians(a[1])
+        h = math.sin((p2 - p1) / 2) ** 2 + math.cos(p1) * math.cos(p2) * math.sin(dl / 2) ** 2
+        return math.floor(2 * 6371008.8 * math.asin(min(math.sqrt(h), 1.0)) * 1000 + 0.5)
+
+    cur = {i: t for i, _, _, _, t in rows}
+    moves = {i: 0 for i, *_ in rows}
+    info = {i: (g, (la, lo)) for i, g, la, lo, _ in rows}
+    for _ in range(max_rounds):
+        sizes = {}
+        for i, t in cur.items():
+            sizes[(info[i][0], t)] = sizes.get((info[i][0], t), 0) + 1
+        nxt = dict(cur)
+        for i, t in cur.items():
+            g, pos = info[i]
+            if g is None or t is None or sizes[(g, t)] >= params.small_below:
+                continue
+            cands = [(dist_mm(pos, info[j][1]), j) for j, tj in cur.items()
+                     if j != i and info[j][0] == g and tj is not None
+                     and params.recipient_min <= sizes[(g, tj)] <= params.recipient_max]
+            if cands:
+                nxt[i] = cur[min(cands)[1]]
+        changed = [i for i in cur if nxt[i] != cur[i]]
+        for i in changed:
+            moves[i] += 1
+        cur = nxt
+        if not changed:
+            break
+    return cur, moves
+
+
+def test_iterated_merge_matches_hand_rounds(spark):
+    import random
+
+    rnd = random.Random(11)
+    rows = []
+    for i in range(60):
+        g = rnd.choice(["A", "B"])
+        turf = rnd.choice(["t1", "t2", "t3", "t4", "t5", "t6"])
+        rows.append((i, g, 39 + rnd.random() * 0.2, -86 + rnd.random() * 0.2, turf))
+    df = spark.createDataFrame(rows, "id long, geo string, lat double, lon double, turf string")
+    params = TurfParams(small_below=6, recipient_min=6, recipient_max=9)
+    want_turf, want_moves = _iterate_by_hand(rows, params)
+    assert any(want_moves.values())
+    got = {r.id: (r.final_turf, r.moves) for r in iterated_merge(df, params).collect()}
+    assert got == {i: (want_turf[i], want_moves[i]) for i in want_turf}
