@@ -64,3 +64,14 @@ def test_ties_go_to_the_smaller_key(spark):
     rows = [(1, "A", "02"), (2, "A", "01"), (3, "A", "03"), (4, "A", "03")]
     out = {r.turf: r.rank for r in number_turfs(spark.createDataFrame(rows, "id long, geo string, turf string")).collect()}
     assert out == {"03": 1, "01": 2, "02": 3}
+
+
+def test_top_launch_points_plan_limits_per_area(spark):
+    from doorgrid.operators.planning import top_launch_points
+
+    rows = [(i, "A" if i % 3 else "B", "0320101" + format(i % 16, "04b").replace("1", "3"))
+            for i in range(64)]
+    df = spark.createDataFrame(rows, "id long, geo string, turf string")
+    top = top_launch_points(df, 2)
+    assert "WindowGroupLimit" in top._jdf.queryExecution().executedPlan().toString()
+    assert top.groupBy("geo").count().where("count > 2").count() == 0

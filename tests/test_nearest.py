@@ -93,3 +93,11 @@ def test_plan_has_no_cartesian_product_or_python(spark):
     plan = nearest_k(q, c, 1, exclude_self=True)._jdf.queryExecution().executedPlan().toString()
     for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
         assert bad not in plan
+
+
+def test_top_k_windows_limit_before_the_shuffle(spark):
+    rows = _points(5, 50)
+    c = spark.createDataFrame(rows, "geo string, cid long, lat double, lon double")
+    q = spark.createDataFrame(rows, "geo string, qid long, lat double, lon double")
+    plan = nearest_k(q, c, 3)._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan
