@@ -230,7 +230,7 @@ def stream_key_new_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_assign_new_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place each arriving target into the current first-stage turf containing it."""
     folder = stream_folder(spark, "assign_new_targets", data_dir)
-    turfs_path = os.path.join(folder, "reference_turfs")
+    turfs_path = os.path.join(folder, "current_turfs")
     if not _exists(spark, turfs_path):
         u = build_universe(tables.read_targets(spark, data_dir),
                            tables.read_person_quadkeys(spark, data_dir))
