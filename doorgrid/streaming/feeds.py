@@ -37,7 +37,7 @@ from doorgrid.operators.cut import assign_turfs
 from doorgrid.operators.lists import number_turfs
 from doorgrid.operators.universe import build_universe, distinct_targets
 from doorgrid.sources import tables
-from doorgrid.sources.storage import output_root, read_stored, write_table
+from doorgrid.sources.storage import fingerprint, output_root, read_stored, write_table
 
 LATE_AFTER = "INTERVAL 24 HOURS"
 
@@ -230,7 +230,10 @@ def stream_key_new_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_assign_new_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place each arriving target into the current first-stage turf containing it."""
     folder = stream_folder(spark, "assign_new_targets", data_dir)
-    turfs_path = os.path.join(folder, "current_turfs")
+    # The turfs in force for the current tables; a change to them gives a new
+    # snapshot folder.
+    inputs = [tables.table_path(data_dir, n) for n in ("targets", "person_quadkeys")]
+    turfs_path = os.path.join(folder, f"current_turfs-{fingerprint(spark, inputs)}")
     if not _exists(spark, turfs_path):
         u = build_universe(tables.read_targets(spark, data_dir),
                            tables.read_person_quadkeys(spark, data_dir))
