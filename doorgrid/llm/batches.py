@@ -68,10 +68,13 @@ def text_slices(column: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, np.nd
         first = last
 
 
-def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts and ends of all words, and for each text the number of words before it."""
+def word_spans(data: np.ndarray, bounds: np.ndarray, between: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of all words, and for each text the number of words before it.
+
+    ``between`` tells of each byte value whether it separates words.
+    """
     inside = np.zeros(len(data) + 1, bool)
-    inside[:-1] = ~IS_SPACE[data]
+    inside[:-1] = ~between[data]
     before = np.zeros(len(data) + 1, bool)
     before[1:] = inside[:-1]
     edges = np.zeros(len(data) + 1, bool)

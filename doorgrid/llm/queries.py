@@ -2,10 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
 
+from pyspark.sql import DataFrame, SparkSession, functions as F
+
+from doorgrid.llm.mixing import mix_sources
+from doorgrid.llm.perplexity import judge_quality
+from doorgrid.llm.pieces import Vocabulary, encode_pieces
+from doorgrid.llm.repeats import repeated_passages
+from doorgrid.llm.secrets import judge_secrets
 from doorgrid.llm.shingle_join import similar_groups
 from doorgrid.llm.small_world import nearest_vectors
+from doorgrid.llm.spot_signatures import fingerprint_documents
 from doorgrid.llm.url_rules import judge_urls
 
 #: Host, path and verdict of the standing url rules.
@@ -17,6 +25,50 @@ URL_RULES = [
 ]
 
 
+def trusted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that people found to be good and not toxic."""
+    return spark.read.parquet(f"{data_dir}/labels.parquet").where("quality = 1 and toxic = 0").select("doc_id")
+
+
+def piece_vocabulary(folder: str | None = None) -> Vocabulary:
+    """The SentencePiece vocabulary in ``folder``, by default the one that TOKENIZER_DIR names."""
+    return Vocabulary.from_model(os.path.join(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Perplexity of every document, and whether it is good enough to keep."""
+    return judge_quality(spark.read.parquet(f"{data_dir}/documents.parquet"), trusted_documents(spark, data_dir))
+
+
+def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as SentencePiece ids, decoded again as a check."""
+    return encode_pieces(spark.read.parquet(f"{data_dir}/documents.parquet"), piece_vocabulary())
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words a mix of all sources takes from each document."""
+    mix = mix_sources(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    taken = F.aggregate("draws", F.lit(0).cast("long"), lambda total, draw: total + draw["words"])
+    return mix.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "source", "draws")
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of all documents and of their edited texts."""
+    return fingerprint_documents(spark.read.parquet(f"{data_dir}/documents.parquet"))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every string in the documents that looks like a secret, and whether it is one."""
+    return judge_secrets(spark.read.parquet(f"{data_dir}/documents.parquet"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without passages that occur elsewhere."""
+    found = repeated_passages(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), "kept_sha256")
+
+
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose word shingles overlap by four fifths or more."""
     return similar_groups(spark.read.parquet(f"{data_dir}/documents.parquet"))
