@@ -3,17 +3,24 @@
 from __future__ import annotations
 
 import os
+import zlib
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from doorgrid.llm.mixing import mix_sources
 from doorgrid.llm.perplexity import judge_quality
 from doorgrid.llm.pieces import Vocabulary, encode_pieces
 from doorgrid.llm.repeats import repeated_passages
+from doorgrid.llm.scratch import scratch_path
 from doorgrid.llm.secrets import judge_secrets
 from doorgrid.llm.shingle_join import similar_groups
 from doorgrid.llm.small_world import nearest_vectors
 from doorgrid.llm.spot_signatures import fingerprint_documents
+from doorgrid.llm.token_files import read_token_files, write_token_files
 from doorgrid.llm.url_rules import judge_urls
 
 #: Host, path and verdict of the standing url rules.
@@ -52,6 +59,29 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "source", "draws")
 
 
+def _digest_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ids, ends = batch.column("ids"), np.cumsum(pc.list_value_length(batch.column("ids")).to_numpy())
+        flat = ids.flatten().to_numpy().astype("<u4")
+        sums = [zlib.crc32(part.tobytes()) for part in np.split(flat, ends[:-1])]
+        counts = np.diff(ends, prepend=0).astype(np.int64)
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("start"), pa.array(counts), pa.array(sums, pa.int64())], ["doc_id", "start", "n_tokens", "ids_crc32"])
+
+
+def document_tokens(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Writes all documents as token files, reads them back and gives length and checksum of each document's ids.
+
+    ``folder`` holds the vocabulary, by default the one that TOKENIZER_DIR names.
+    """
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        vocabulary = file.read()
+    files = scratch_path(spark)
+    write_token_files(spark.read.parquet(f"{data_dir}/documents.parquet"), files, vocabulary, end=2)
+    tokens = read_token_files(spark, files)
+    kind = tokens.schema["doc_id"].dataType.simpleString()
+    return tokens.mapInArrow(_digest_ids, f"doc_id {kind}, start long, n_tokens long, ids_crc32 long")
+
+
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of all documents and of their edited texts."""
     return fingerprint_documents(spark.read.parquet(f"{data_dir}/documents.parquet"))

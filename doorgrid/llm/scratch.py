@@ -24,15 +24,19 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+def scratch_path(spark: SparkSession) -> str:
+    """A new name in the shared folder. What is written there goes when the application ends."""
+    path = f"{shared_folder(spark)}/table-{uuid4().hex}"
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(jvm_path)
+    return path
+
+
 def stored(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared folder and read it back, which cuts its lineage.
 
-    A lost executor then costs a reread, not a recomputation. The table gets a
-    new name each time and goes when the application ends.
+    A lost executor then costs a reread, not a recomputation.
     """
-    spark = df.sparkSession
-    path = f"{shared_folder(spark)}/table-{uuid4().hex}"
+    path = scratch_path(df.sparkSession)
     df.write.parquet(path)
-    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(jvm_path)
-    return spark.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
