@@ -179,8 +179,8 @@ def _sort_windows(rows: pa.Table) -> pa.RecordBatch:
     order = np.argsort(hashes)
     equal = np.flatnonzero(hashes[order[1:]] == hashes[order[:-1]])
     repeated = np.zeros(len(at), bool)
-    for a in range(0, len(equal), 50_000):  # equal hashes must stand for equal bytes
-        left, right = own[order[equal[a : a + 50_000]]], own[order[equal[a : a + 50_000] + 1]]
+    for a in range(0, len(equal), 10_000):  # equal hashes must stand for equal bytes
+        left, right = own[order[equal[a : a + 10_000]]], own[order[equal[a : a + 10_000] + 1]]
         span = np.arange(WINDOW)
         true = (data[at[left][:, None] + span] == data[at[right][:, None] + span]).all(axis=1)
         repeated[left[true]] = repeated[right[true]] = True
