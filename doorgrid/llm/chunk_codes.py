@@ -14,7 +14,7 @@ import numpy as np
 from doorgrid.llm.batches import ragged
 
 #: Chunks remembered before a task starts over, to bound its memory.
-REMEMBERED = 800_000
+REMEMBERED = 300_000
 
 
 class ChunkCodes:
