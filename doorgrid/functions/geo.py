@@ -77,7 +77,7 @@ def quadkey(lat: Column | str, lon: Column | str, zoom: int) -> Column:
 def is_valid_key(key: Column | str, min_length: int) -> Column:
     """True when the key is non-null, only digits 0-3 and at least ``min_length`` long."""
     key = _col(key)
-    return F.coalesce(key.rlike("^[0-3]+$") & (F.length(key) >= min_length), F.lit(False))
+    return F.coalesce(key.rlike(r"^[0-3]+\z") & (F.length(key) >= min_length), F.lit(False))
 
 
 def tile_x(key: Column | str) -> Column:

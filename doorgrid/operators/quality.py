@@ -36,7 +36,7 @@ def key_problems(keys: DataFrame, targets: DataFrame, min_length: int = 14) -> D
     has_target = F.coalesce(F.col("has_target"), F.lit(False))
     problem = (
         F.when(F.col("quadkey").isNull(), "null_key")
-        .when(~F.col("quadkey").rlike("^[0-3]+$"), "bad_character")
+        .when(F.col("quadkey").rlike("[^0-3]"), "bad_character")
         .when(F.length("quadkey") < min_length, "too_short")
         .when(~has_target, "no_target")
     )

@@ -12,6 +12,7 @@ hold 40 doors.
 
 from __future__ import annotations
 
+import secrets
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,8 +45,10 @@ from doorgrid.plans.pipeline import (
 )
 from doorgrid.sources import tables
 from doorgrid.sources.storage import (
+    data_tag,
     fingerprint,
-    is_complete,
+    latest_run,
+    new_run,
     read_stored,
     table_location,
     work_table,
@@ -54,13 +57,13 @@ from doorgrid.sources.storage import (
 
 DEFAULT = TurfParams()
 WALK_LIST_DOORS = 40
-EXPORT_WRITERS = 8
 
 
 def active_filter() -> F.Column:
     """The usual targeting filter: an active registration (any case, surrounding
-    spaces ignored) and a support score of at least 50."""
-    return (F.lower(F.trim(F.col("registration_status"))) == "active") & (
+    white space ignored) and a support score of at least 50."""
+    status = F.regexp_replace("registration_status", r"^\s+|\s+\z", "")
+    return (F.lower(status) == "active") & (
         F.col("support_score") >= 50
     )
 
@@ -100,20 +103,32 @@ def _stored_universe(spark: SparkSession, d: str) -> DataFrame:
                       lambda: _universe(spark, d))
 
 
+def _run_folder(spark: SparkSession, d: str, name: str) -> str:
+    """A new folder for this run of a job over the tables in ``d``."""
+    return new_run(spark, f"{name}-{data_tag(spark, d)}")
+
+
+def _store(spark: SparkSession, d: str, name: str, table: DataFrame) -> DataFrame:
+    path = table_location(spark, _run_folder(spark, d, name))
+    write_table(table, path)
+    return read_stored(spark, path)
+
+
 def _stored_run(spark: SparkSession, d: str, name: str, params: TurfParams = DEFAULT,
                 where=None, geo=None) -> DataFrame:
     """Run the three stages, storing them under ``name``, and return the final lists."""
-    paths = StagePaths.under(spark, f"{name}/")
+    paths = StagePaths.under(spark, _run_folder(spark, d, name) + "/")
     return run_pipeline(spark, _targets(spark, d), _keys(spark, d), params, paths, where, geo)
 
 
 def _final(spark: SparkSession, d: str) -> DataFrame:
     """Final lists with default parameters, stored once per input for reports."""
-    name = f"work/turf_run-{_key(spark, d, DEFAULT)}/"
-    paths = StagePaths.under(spark, name)
-    if is_complete(spark, paths.final):
-        return read_stored(spark, paths.final)
-    return _stored_run(spark, d, name)
+    name = f"work/turf_run-{_key(spark, d, DEFAULT)}"
+    run = latest_run(spark, name, "final_lists")
+    if run:
+        return read_stored(spark, StagePaths.under(spark, f"{run}/").final)
+    paths = StagePaths.under(spark, new_run(spark, name) + "/")
+    return run_pipeline(spark, _targets(spark, d), _keys(spark, d), DEFAULT, paths)
 
 
 # ---------------------------------------------------------------- the cut
@@ -284,27 +299,35 @@ def merge_parameter_sweep(spark: SparkSession, d: str) -> DataFrame:
 
 # ---------------------------------------------------------------- the stages
 
+def _stage(spark: SparkSession, d: str, name: str, build) -> DataFrame:
+    """Store a stage in a new run folder, named by exactly the inputs and code it comes from."""
+    path = table_location(spark, new_run(spark, f"stages/{name}-{_key(spark, d, DEFAULT)}"))
+    write_table(build(), path)
+    return read_stored(spark, path)
+
+
+def _earlier_stage(spark: SparkSession, d: str, name: str, job) -> DataFrame:
+    """The stored table of a stage; ``job`` makes it if there is none for these inputs."""
+    run = latest_run(spark, f"stages/{name}-{_key(spark, d, DEFAULT)}")
+    return read_stored(spark, table_location(spark, run)) if run else job(spark, d)
+
+
 def cut_turfs(spark: SparkSession, d: str) -> DataFrame:
     """Stage one: store the density-adaptive turf table."""
-    path = table_location(spark, "stages/turf_cut")
-    write_table(_cut_stage(_universe(spark, d)), path)
-    return read_stored(spark, path).select(*CUT_COLUMNS)
+    return _stage(spark, d, "turf_cut", lambda: _cut_stage(_universe(spark, d))).select(*CUT_COLUMNS)
 
 
 def merge_turfs(spark: SparkSession, d: str) -> DataFrame:
     """Stage two: read the stored stage-one table, merge, store assignments."""
-    stage_one = cut_turfs(spark, d)
-    path = table_location(spark, "stages/turf_assignments")
-    write_table(_assignment_stage(stage_one), path)
-    return read_stored(spark, path).select(*ASSIGNMENT_COLUMNS)
+    stage_one = _earlier_stage(spark, d, "turf_cut", cut_turfs)
+    stage_two = _stage(spark, d, "turf_assignments", lambda: _assignment_stage(stage_one))
+    return stage_two.select(*ASSIGNMENT_COLUMNS)
 
 
 def number_final_lists(spark: SparkSession, d: str) -> DataFrame:
     """Stage three: read the stored stage-two table, renumber, store final lists."""
-    stage_two = merge_turfs(spark, d)
-    path = table_location(spark, "stages/final_lists")
-    write_table(_final_stage(stage_two), path)
-    return read_stored(spark, path).select(*FINAL_COLUMNS)
+    stage_two = _earlier_stage(spark, d, "turf_assignments", merge_turfs)
+    return _stage(spark, d, "final_lists", lambda: _final_stage(stage_two)).select(*FINAL_COLUMNS)
 
 
 def turf_full_run(spark: SparkSession, d: str) -> DataFrame:
@@ -314,7 +337,7 @@ def turf_full_run(spark: SparkSession, d: str) -> DataFrame:
 
 def turf_assignments(spark: SparkSession, d: str) -> DataFrame:
     """Each target's first-stage turf and list number next to its merged turf."""
-    paths = StagePaths.under(spark, "turf_assignments_run/")
+    paths = StagePaths.under(spark, _run_folder(spark, d, "turf_assignments_run") + "/")
     write_table(_cut_stage(_universe(spark, d)), paths.cut)
     write_table(_assignment_stage(read_stored(spark, paths.cut)), paths.assignments)
     return read_stored(spark, paths.assignments).select(*ASSIGNMENT_COLUMNS)
@@ -335,15 +358,25 @@ def turfs_by_house_district(spark: SparkSession, d: str) -> DataFrame:
     return _stored_run(spark, d, "house_district_run", geo="house_district").select(*FINAL_COLUMNS)
 
 
+def business_turf_run(spark: SparkSession, d: str) -> DataFrame:
+    """Turfs of about 10 to 20 businesses, keyed from their own coordinates as deep as zoom 18."""
+    params = TurfParams(min_zoom=8, max_zoom=18, split_at=10, small_below=10,
+                        recipient_min=10, recipient_max=20)
+    businesses = _targets(spark, d).where(F.col("target_kind") == "business")
+    paths = StagePaths.under(spark, _run_folder(spark, d, "business_turf_run") + "/")
+    lists = run_pipeline(spark, businesses, None, params, paths)
+    names = distinct_targets(businesses).select("id", F.col("last_name").alias("name"))
+    return lists.join(names, "id").select("id", "name", *FINAL_COLUMNS[1:])
+
+
 def export_lists_by_geo(spark: SparkSession, d: str) -> DataFrame:
     """Final lists stored as one folder per area; a rerun replaces those folders."""
     listed = _final(spark, d).where(F.col("final_list_number").isNotNull())
     path = table_location(spark, "exports/lists_by_geo")
-    # Each area is spread over up to EXPORT_WRITERS tasks by a hash of the id,
-    # so a very large area is written in parallel, with a bounded file count.
-    salt = F.pmod(F.xxhash64("id"), F.lit(EXPORT_WRITERS))
-    (listed.repartition("geo", salt).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("geo").parquet(path))
+    # Folders are named by a copy of the area, so that files keep the column.
+    # Rebalancing splits large areas among writers by their size.
+    (listed.withColumn("area", F.col("geo")).hint("rebalance", "area").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("area").parquet(path))
     return listed.select(*FINAL_COLUMNS)
 
 
@@ -383,7 +416,7 @@ def geo_coverage(spark: SparkSession, d: str) -> DataFrame:
 
 def sample_turf_audit(spark: SparkSession, d: str) -> DataFrame:
     """Three random members of every final turf for quality-check calls."""
-    return reports.sample_members(_final(spark, d), 3)
+    return reports.sample_members(_final(spark, d), 3, seed=secrets.randbits(62))
 
 
 def approx_turf_size_quantiles(spark: SparkSession, d: str) -> DataFrame:
@@ -443,9 +476,7 @@ def launch_walk_lists(spark: SparkSession, d: str) -> DataFrame:
         .join(assigned.select("id", "name", "address"), "id")
         .select("geo", "tile", "point_rank", "door_rank", "id", "name", "address", "dist_mm")
     )
-    path = table_location(spark, "walk_lists/launch")
-    write_table(lists, path)
-    return read_stored(spark, path)
+    return _store(spark, d, "walk_lists/launch", lists)
 
 
 def staging_walk_lists(spark: SparkSession, d: str) -> DataFrame:
@@ -457,9 +488,7 @@ def staging_walk_lists(spark: SparkSession, d: str) -> DataFrame:
     )
     doors = planning.nearest_doors(places, _doors(u), WALK_LIST_DOORS, ("geo", "location_id"))
     lists = doors.select("location_id", "door_rank", "id", "dist_mm")
-    path = table_location(spark, "walk_lists/staging")
-    write_table(lists, path)
-    return read_stored(spark, path)
+    return _store(spark, d, "walk_lists/staging", lists)
 
 
 def nearest_neighbor_distance(spark: SparkSession, d: str) -> DataFrame:
@@ -490,7 +519,7 @@ def isolated_targets(spark: SparkSession, d: str) -> DataFrame:
 def ingest_targets(spark: SparkSession, d: str) -> DataFrame:
     """Deduplicated export with an ``issue`` flag; clean and quarantine tables stored."""
     flagged = quality.flag_targets(_targets(spark, d))
-    root = table_location(spark, "ingest")
+    root = table_location(spark, _run_folder(spark, d, "ingest"))
     path = f"{root}/targets_flagged"
     write_table(flagged, path)
     stored = read_stored(spark, path)
@@ -502,7 +531,7 @@ def ingest_targets(spark: SparkSession, d: str) -> DataFrame:
 def ingest_person_quadkeys(spark: SparkSession, d: str) -> DataFrame:
     """Deduplicated key rows with ``key_valid``; key and quarantine tables stored."""
     flagged = quality.flag_keys(_keys(spark, d), 14)
-    root = table_location(spark, "ingest")
+    root = table_location(spark, _run_folder(spark, d, "ingest"))
     path = f"{root}/person_quadkeys_flagged"
     write_table(flagged, path)
     stored = read_stored(spark, path)
@@ -515,9 +544,7 @@ def compute_target_keys(spark: SparkSession, d: str) -> DataFrame:
     """Zoom-18 keys of every target from its coordinates, stored as a key table."""
     t = distinct_targets(_targets(spark, d))
     keys = _with_quadkey(t, 18, "address_latitude", "address_longitude").select("id", "quadkey")
-    path = table_location(spark, "computed_keys")
-    write_table(keys, path)
-    return read_stored(spark, path)
+    return _store(spark, d, "computed_keys", keys)
 
 
 def invalid_person_quadkeys(spark: SparkSession, d: str) -> DataFrame:
@@ -543,9 +570,7 @@ def upsert_target_changes(spark: SparkSession, d: str) -> DataFrame:
     cur = changes.upsert_target_changes(
         _targets(spark, d), tables.read_additions(spark, d), tables.read_removals(spark, d)
     )
-    path = table_location(spark, "targets_current")
-    write_table(cur, path)
-    return read_stored(spark, path)
+    return _store(spark, d, "targets_current", cur)
 
 
 def returf_with_changes(spark: SparkSession, d: str) -> DataFrame:
@@ -554,7 +579,7 @@ def returf_with_changes(spark: SparkSession, d: str) -> DataFrame:
         _targets(spark, d), _keys(spark, d), tables.read_additions(spark, d),
         tables.read_removals(spark, d), DEFAULT.max_zoom,
     )
-    paths = StagePaths.under(spark, "returf/")
+    paths = StagePaths.under(spark, _run_folder(spark, d, "returf") + "/")
     return run_pipeline(spark, new_targets, new_keys, DEFAULT, paths).select(*FINAL_COLUMNS)
 
 

@@ -1,14 +1,19 @@
 """Where jobs store tables and checkpoints.
 
-Stage tables are Parquet folders written with ``mode('overwrite')``, so a
-rerun, or a restart after a stop at any point, replaces the folder and never
-leaves two copies. Iterative jobs cut their lineage with reliable
+Jobs write each run's tables to a folder of its own and read the newest
+complete one, so no run disturbs another that is still reading. Older runs stay
+until they are removed by hand. Iterative jobs cut their lineage with reliable
 ``checkpoint()`` into the folder the cluster names in ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
+import time
+from functools import cache
+from importlib import resources
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,6 +41,45 @@ def table_location(spark: SparkSession, name: str, root: str | None = None) -> s
     return os.path.join(root or output_root(spark), name)
 
 
+def data_tag(spark: SparkSession, data_dir: str) -> str:
+    """Short name for an input folder, the same however its path is written."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(data_dir)
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    return hashlib.sha1(path.getFileSystem(conf).makeQualified(path).toString().encode()).hexdigest()[:12]
+
+
+def new_run(spark: SparkSession, name: str) -> str:
+    """Prefix of a folder for one run of the job ``name``, relative to the output root.
+
+    Every run writes to a folder of its own, so it can't disturb another one
+    that still reads an earlier run's tables. Names sort by time.
+    """
+    return f"{name}/{time.time_ns():020d}-{uuid4().hex[:8]}"
+
+
+def latest_run(spark: SparkSession, name: str, table: str = "") -> str | None:
+    """The newest run of ``name`` whose ``table`` is complete, as ``new_run`` names it."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(table_location(spark, name))
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    runs = [s.getPath().getName() for s in fs.listStatus(folder)] if fs.exists(folder) else []
+    for run in sorted(runs, reverse=True):
+        if is_complete(spark, table_location(spark, os.path.join(name, run, table))):
+            return f"{name}/{run}"
+    return None
+
+
+@cache
+def code_version() -> str:
+    """Changes with the code that makes turfs, so that a corrected rule never reads tables made by the old one."""
+    digest = hashlib.sha1()
+    for part in ("functions", "operators", "plans"):
+        for file in sorted(resources.files("doorgrid").joinpath(part).iterdir(), key=lambda f: f.name):
+            if file.name.endswith(".py"):
+                digest.update(file.read_bytes())
+    return digest.hexdigest()[:12]
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
     """Store ``df`` at ``path``, replacing whatever an earlier run left there."""
     writer = df.write.mode("overwrite")
@@ -73,10 +117,8 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 
 def fingerprint(spark: SparkSession, paths: list[str], *extra) -> str:
-    """Short hash of input locations (size, file count and modification time)
-    and any extra values, naming work tables derived from exactly those inputs."""
-    import hashlib
-
+    """Short hash of input locations (size, file count and modification time),
+    any extra values and the code version, naming tables derived from exactly those."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     parts = []
@@ -86,7 +128,7 @@ def fingerprint(spark: SparkSession, paths: list[str], *extra) -> str:
         status = fs.getFileStatus(path)
         summary = fs.getContentSummary(path)
         parts.append((p, summary.getLength(), summary.getFileCount(), status.getModificationTime()))
-    return hashlib.sha1(repr((parts, extra)).encode()).hexdigest()[:16]
+    return hashlib.sha1(repr((parts, extra, code_version())).encode()).hexdigest()[:16]
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
@@ -100,11 +142,13 @@ def work_table(spark: SparkSession, name: str, key: str, build) -> DataFrame:
     """A derived table stored once per input fingerprint ``key``.
 
     ``build()`` returns the DataFrame to store. A complete table for the same
-    key is read instead of rebuilt, and is never overwritten, so frames
-    already reading it stay valid. Writing it cuts the lineage of everything
-    built on top.
+    key is read instead of rebuilt. Jobs that start together each write their
+    own, so frames already reading one stay valid. Writing it cuts the lineage
+    of everything built on top.
     """
-    path = table_location(spark, f"work/{name}-{key}")
-    if not is_complete(spark, path):
-        write_table(build(), path)
-    return read_stored(spark, path)
+    folder = f"work/{name}-{key}"
+    run = latest_run(spark, folder)
+    if run is None:
+        run = new_run(spark, folder)
+        write_table(build(), table_location(spark, run))
+    return read_stored(spark, table_location(spark, run))

@@ -95,12 +95,17 @@ def read_person_quadkeys(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "person_quadkeys")
 
 
+def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """All files delivered for a feed so far: ``<name>*.parquet``, as the streams read them."""
+    return spark.read.schema(SCHEMAS[name]).parquet(os.path.join(data_dir, f"{name}*.parquet"))
+
+
 def read_additions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "target_additions")
+    return read_feed(spark, data_dir, "target_additions")
 
 
 def read_removals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "target_removals")
+    return read_feed(spark, data_dir, "target_removals")
 
 
 def read_staging_locations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,6 @@ on arrival order, so late rows and repeated deliveries need no special path.
 
 from __future__ import annotations
 
-import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,7 +36,7 @@ from doorgrid.operators.cut import assign_turfs
 from doorgrid.operators.lists import number_turfs
 from doorgrid.operators.universe import build_universe, distinct_targets
 from doorgrid.sources import tables
-from doorgrid.sources.storage import fingerprint, output_root, read_stored, write_table
+from doorgrid.sources.storage import data_tag, fingerprint, output_root, read_stored, write_table
 
 LATE_AFTER = "INTERVAL 24 HOURS"
 
@@ -51,8 +50,7 @@ def feed_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_folder(spark: SparkSession, job: str, data_dir: str) -> str:
     """Output and checkpoint folder of one streaming job over one input folder."""
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    return os.path.join(output_root(spark), "streams", f"{job}-{tag}")
+    return os.path.join(output_root(spark), "streams", f"{job}-{data_tag(spark, data_dir)}")
 
 
 def _run(writer) -> None:
@@ -281,13 +279,19 @@ def _any_batches(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and len(fs.listStatus(p)) > 0
 
 
+def utc_date(time: str) -> F.Column:
+    """The calendar date in UTC, whatever the session's time zone."""
+    days = F.floor(F.unix_micros(time) / 86_400_000_000).cast("int")
+    return F.date_add(F.lit("1970-01-01").cast("date"), days)
+
+
 def stream_additions_per_geo_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """New targets per county and event day, and how many arrived over a day late."""
     folder = stream_folder(spark, "additions_per_day", data_dir)
     out = os.path.join(folder, "daily")
     late = F.col("loaded_at") > F.col("added_at") + F.expr(LATE_AFTER)
     daily = _new_additions(spark, data_dir).groupBy(
-        "county_code", F.to_date("added_at").alias("day")
+        "county_code", utc_date("added_at").alias("day")
     ).agg(F.count(F.lit(1)).alias("additions"), F.count_if(late).alias("late"))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
