@@ -90,6 +90,7 @@ def mix_sources(documents: DataFrame, weigh: Callable[[list], dict] = cyclic_wei
     sizes = stored(texts.mapInArrow(_sizes, f"doc_id {kind}, source string, size long").withColumn("chance", F.xxhash64("doc_id", F.lit(seed))))
 
     found = sizes.groupBy("source").agg(F.sum("size").alias("size"), F.sum(F.signum("size").cast("long")).alias("rows")).collect()
+    found.sort(key=lambda r: (r["source"] is None, r["source"] or ""))
     total = {r["source"]: r["size"] for r in found}
     goal = targets(total, weigh(list(total)))
     passes = np.array([goal[r["source"]] / max(1, r["size"]) for r in found])
