@@ -77,9 +77,7 @@ def document_tokens(spark: SparkSession, data_dir: str, folder: str | None = Non
         vocabulary = file.read()
     files = scratch_path(spark)
     write_token_files(spark.read.parquet(f"{data_dir}/documents.parquet"), files, vocabulary, end=2)
-    tokens = read_token_files(spark, files)
-    kind = tokens.schema["doc_id"].dataType.simpleString()
-    return tokens.mapInArrow(_digest_ids, f"doc_id {kind}, start long, n_tokens long, ids_crc32 long")
+    return read_token_files(spark, files, _digest_ids, "n_tokens long, ids_crc32 long")
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:

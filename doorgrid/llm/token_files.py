@@ -18,7 +18,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -281,8 +281,12 @@ def _read_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.RecordBatch.from_arrays([row["doc_ids"].values.slice(a, len(some) - 1), pa.array(some[:-1] + row["before"].as_py()), lists], ["doc_id", "start", "ids"])
 
 
-def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``doc_id, start, ids`` of each document in ``folder``; ``start`` counts the ids of all documents before it."""
+def read_token_files(spark: SparkSession, folder: str, then: Callable | None = None, columns: str = "ids array<int>") -> DataFrame:
+    """``doc_id, start, ids`` of each document in ``folder``; ``start`` counts the ids of all documents before it.
+
+    ``then`` may turn the Arrow batches into others that have ``columns`` in
+    place of ``ids``, in the Python worker that decodes them.
+    """
     rows = spark.read.parquet(folder)
     kind = rows.schema["doc_ids"].dataType.elementType.simpleString()
     parts = rows.groupBy("part").agg(F.sum("n_ids").alias("n"))
@@ -291,4 +295,4 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     inside = Window.partitionBy("part").orderBy("number").rowsBetween(Window.unboundedPreceding, -1)
     starts = rows.select("part", "number", F.coalesce(F.sum("n_ids").over(inside), F.lit(0)).alias("inside")).join(parts, "part")
     rows = rows.join(F.broadcast(starts.select("part", "number", (F.col("first") + F.col("inside")).alias("before"))), ["part", "number"])
-    return rows.mapInArrow(_read_rows, f"doc_id {kind}, start long, ids array<int>")
+    return rows.mapInArrow(lambda batches: then(_read_rows(batches)) if then else _read_rows(batches), f"doc_id {kind}, start long, {columns}")
