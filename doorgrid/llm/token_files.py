@@ -15,8 +15,6 @@ together: one step of the coder is a few numpy calls for a thousand blocks.
 
 from __future__ import annotations
 
-import os
-import re
 import zlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -27,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from doorgrid.llm.batches import ragged
-from doorgrid.llm.chunk_codes import ChunkCodes
+from doorgrid.llm.byte_level import ByteLevelIds
 
 BLOCK = 2048
 #: Ids whose blocks are coded together, and then make one row of a file.
@@ -35,175 +33,177 @@ PART_IDS = 2_000_000
 _SLOTS = 1 << 11
 _BITS = 12
 _ONE = 1 << _BITS
-_LOWEST = np.uint64(1 << 31)
-_WORD = np.uint64(32)
-_U = np.uint64
-
-#: An id's magnitude is its length in bits.
-_MAGNITUDE = np.array([i.bit_length() for i in range(1 << 16)], np.uint8)
+#: The state of a coder stays below 2**63; below this bound it takes in 32 more bits.
+_LOWEST = 1 << 31
+#: Steps after which the chances follow the counts.
+_REFRESH = 32
+#: What the chances of magnitudes are multiples of, so that a small table tells the magnitude that a state stands for.
+_UNIT = 16
+
+#: An id's magnitude is its length in bits. The first of them is known, the rest are coded as they are.
+_MAGNITUDE = np.array([i.bit_length() for i in range(1 << 16)])
 _KINDS = 17
-#: Where the borders between chances move when a kind has occurred; each kind keeps a little.
-_TOWARDS = np.array([[i if i <= kind else _ONE - _KINDS + i for i in range(_KINDS + 1)] for kind in range(_KINDS)], np.int32)
-_HIT_BORDERS = np.array([[_ONE - 2, _ONE - 1], [1, _ONE - 1], [1, 2]], np.int32)
+_FIRST_BIT = np.array([0, *(1 << k for k in range(_KINDS - 1))])
+_REST = np.array([0, *range(_KINDS - 1)])
+
+
+class _Chances:
+    """Adaptive chances of ``kinds`` events, in each of ``n`` contexts. Event ``k`` of context ``c`` is at ``c * (kinds + 1) + k``.
+
+    Chances are multiples of ``unit``.
+    """
+
+    def __init__(self, n: int, kinds: int, unit: int = 1):
+        self.unit = unit
+        self.counts = np.ones((n, kinds + 1), np.int32)
+        self.low = np.zeros((n, kinds + 1), np.int64)
+        self.refresh()
+
+    def refresh(self) -> None:
+        counts = self.counts[:, :-1]
+        ends = np.cumsum(counts, axis=1)
+        kinds = counts.shape[1]
+        self.low[:, 1:] = (ends * (_ONE // self.unit - kinds) // ends[:, -1:] + np.arange(1, kinds + 1)) * self.unit
+        self.share = np.diff(self.low, axis=1, append=0).ravel()
+        self.flat, self.seen = self.low.ravel(), self.counts.ravel()
+
+    def learn(self, at: np.ndarray) -> None:
+        self.seen[at] += 16
 
 
 class _Model:
     """Predictions for the next id of each of ``n`` blocks."""
 
     def __init__(self, n: int):
-        self.rows = np.arange(n)
-        self.ids = [np.zeros(n * _SLOTS, np.uint16) for _ in range(2)]
-        self.sure = [np.zeros(n * _SLOTS, np.uint8) for _ in range(2)]
-        self.hits = np.tile(np.array([[_ONE // 4, _ONE // 2]], np.int32), (n * 16, 1))
-        self.kinds = np.tile((np.arange(_KINDS + 1) * _ONE // _KINDS).astype(np.int32), (n, 1))
+        self.base, self.contexts = np.arange(n) * _SLOTS, np.arange(n) * 64
+        #: The id that last followed, above two bits that tell whether the last two predictions from here were right.
+        self.first, self.second = np.zeros(n * _SLOTS, np.int32), np.zeros(n * _SLOTS, np.int32)
+        self.hits, self.kinds = _Chances(n * 16, 3), _Chances(n, _KINDS, _UNIT)
         self.one, self.two = np.zeros(n, np.int64), np.zeros(n, np.int64)
+        self.steps = 0
 
     def predict(self) -> None:
-        first = (self.one * 40503 >> 5) & (_SLOTS - 1)
-        second = ((self.one * 40503 ^ self.two * 30011) >> 5) & (_SLOTS - 1)
-        base = self.rows * _SLOTS
-        self.at = (base + second, base + first)
-        self.guess = tuple(ids[at] for ids, at in zip(self.ids, self.at))
-        self.trust = tuple(sure[at] for sure, at in zip(self.sure, self.at))
-        self.mixed = self.rows * 16 + self.trust[0] * 4 + self.trust[1]
-        self.borders = self.hits[self.mixed]
-
-    def learn(self, found: np.ndarray, hit: np.ndarray) -> None:
-        """``found`` are the ids; ``hit`` is 0 where order 2 was right, 1 where only order 1 was, else 2."""
-        self.hits[self.mixed] = self.borders + (_HIT_BORDERS[hit] - self.borders >> 5)
-        for ids, sure, at, guess, trust in zip(self.ids, self.sure, self.at, self.guess, self.trust):
-            sure[at] = np.where(guess == found, np.minimum(trust + 1, 3), 0)
-            ids[at] = found
-        self.two, self.one = self.one, found.astype(np.int64)
-
-    def learn_kinds(self, rows: np.ndarray, borders: np.ndarray, kind: np.ndarray) -> None:
-        self.kinds[rows] = borders + (_TOWARDS[kind] - borders >> 5)
+        if self.steps % _REFRESH == 0 and self.steps:
+            self.hits.refresh()
+            self.kinds.refresh()
+        self.steps += 1
+        self.at_first = self.base + (self.one & _SLOTS - 1)
+        self.at_second = self.base + ((self.one * 1297 ^ self.two) & _SLOTS - 1)
+        self.by_one, self.by_two = self.first[self.at_first], self.second[self.at_second]
+        self.guess_one, self.guess_two = self.by_one >> 2, self.by_two >> 2
+        self.context = self.contexts + (((self.by_two & 3) << 2 | self.by_one & 3) << 2)
+
+    def learn(self, found: np.ndarray, event: np.ndarray) -> None:
+        """``found`` are the ids, ``event`` the places of what happened among the chances of hits."""
+        self.hits.learn(event)
+        entry = found.astype(np.int32) << 2
+        self.first[self.at_first] = entry | (self.by_one & 1) << 1 | (self.guess_one == found)
+        self.second[self.at_second] = entry | (self.by_two & 1) << 1 | (self.guess_two == found)
+        self.two, self.one = self.one, found
 
 
 def encode_blocks(blocks: np.ndarray) -> list[bytes]:
     """Codes each row of ``blocks``, ids below 65,536."""
     n, length = blocks.shape
     model = _Model(n)
+    columns = np.ascontiguousarray(blocks.T)
     steps = []
-    for t in range(length):
-        found = blocks[:, t].astype(np.uint16)
+    for column in columns:
+        found = column.astype(np.int64)
         model.predict()
-        hit = np.where(found == model.guess[0], 0, np.where(found == model.guess[1], 1, 2))
-        edges = np.zeros((n, 4), np.int32)
-        edges[:, 1:3], edges[:, 3] = model.borders, _ONE
-        low, high = edges[model.rows, hit], edges[model.rows, hit + 1]
-        miss = np.flatnonzero(hit == 2)
-        kind, borders = _MAGNITUDE[found[miss]], model.kinds[miss]
-        at = np.arange(len(miss))
-        kind_low, kind_high = borders[at, kind], borders[at, kind + 1]
-        steps.append((low.astype(np.uint16), (high - low).astype(np.uint16), miss.astype(np.int32), kind_low.astype(np.uint16), (kind_high - kind_low).astype(np.uint16), found[miss]))
-        model.learn_kinds(miss, borders, kind)
-        model.learn(found, hit)
+        right = found == model.guess_two
+        missed = (found != model.guess_one) & ~right
+        miss = np.flatnonzero(missed)
+        event = model.context + np.where(right, 0, 1) + missed
+        kind = _MAGNITUDE[found[miss]]
+        place = miss * (_KINDS + 1) + kind
+        kinds, hits = model.kinds, model.hits
+        steps.append([x.astype(np.uint16) for x in (hits.flat[event], hits.share[event], miss, kinds.flat[place], kinds.share[place])])
+        kinds.learn(place)
+        model.learn(found, event)
 
     state = np.full(n, _LOWEST)
-    words, used = np.zeros((n, length * 5 // 4 + 8), np.uint32), np.zeros(n, np.int64)
+    lanes, words = [], []
 
-    def spill(rows: np.ndarray, now: np.ndarray, most: np.ndarray) -> np.ndarray:
+    def push(rows: np.ndarray | None, now: np.ndarray, most: np.ndarray) -> None:
         """Moves the lower half of a state out where the next step would overflow it."""
-        full = now >= most
-        over = rows[full]
-        words[over, used[over]] = now[full].astype(np.uint32)
-        used[over] += 1
-        return np.where(full, now >> _WORD, now)
-
-    for low, share, miss, kind_low, kind_share, found in reversed(steps):
-        bits = np.maximum(_MAGNITUDE[found].astype(_U), _U(1)) - _U(1)
-        now = spill(miss, state[miss], _U(1) << (_U(63) - bits))
-        now = now << bits | found.astype(_U) & ((_U(1) << bits) - _U(1))
-        for rows, start, part in ((miss, kind_low, kind_share), (model.rows, low, share)):
-            now = state if rows is model.rows else now
-            start, part = start.astype(_U), part.astype(_U)
-            now = spill(rows, now, part << _U(63 - _BITS))
-            whole = now // part
-            state[rows] = (whole << _U(_BITS)) + (now - whole * part) + start
-    return [s.tobytes() + w[:u][::-1].tobytes() for s, w, u in zip(state, words, used)]
+        full = np.flatnonzero(now >= most)
+        over = now[full]
+        lanes.append((full if rows is None else rows[full]).astype(np.uint16))
+        words.append(over.astype(np.uint32))
+        now[full] = over >> 32
+
+    def code(now: np.ndarray, low: np.ndarray, share: np.ndarray) -> np.ndarray:
+        whole = (now.view(np.uint64) // share.view(np.uint64)).view(np.int64)
+        return now + whole * (_ONE - share) + low
+
+    for column, step in zip(columns[::-1], reversed(steps)):
+        low, share, miss, kind_low, kind_share = (x.astype(np.int64) for x in step)
+        ids = column[miss].astype(np.int64)
+        kind = _MAGNITUDE[ids]
+        rest, now = _REST[kind], state[miss]
+        push(miss, now, kind_share << 63 - _BITS - rest)
+        state[miss] = code(now << rest | ids ^ _FIRST_BIT[kind], kind_low, kind_share)
+        push(None, state, share << 63 - _BITS)
+        state = code(state, low, share)
+    lane = np.concatenate(lanes)[::-1]
+    order = np.argsort(lane, kind="stable")
+    ends = np.cumsum(np.bincount(lane, minlength=n))
+    coded = np.concatenate(words)[::-1][order]
+    return [s.tobytes() + coded[a:b].tobytes() for s, a, b in zip(state, [0, *ends[:-1].tolist()], ends.tolist())]
 
 
 def decode_blocks(coded: list[bytes], length: int = BLOCK) -> np.ndarray:
     n = len(coded)
     sizes = np.array([len(c) // 4 for c in coded])
-    words = np.frombuffer(b"".join(coded) + bytes(8), np.uint32).astype(_U)
+    words = np.frombuffer(b"".join(coded) + bytes(8), np.uint32).astype(np.int64)
     at = np.cumsum(sizes) - sizes
-    state = words[at] | words[at + 1] << _WORD
+    state = words[at] | words[at + 1] << 32
     at += 2
-    model, out = _Model(n), np.zeros((n, length), np.uint16)
-    last = _U(_ONE - 1)
+    model, out = _Model(n), np.zeros((length, n), np.uint16)
 
-    def refill(rows: np.ndarray, now: np.ndarray) -> None:
-        low = now < _LOWEST
-        short = rows[low]
-        now[low] = now[low] << _WORD | words[at[short]]
-        at[short] += 1
-        state[rows] = now
+    def pull(rows: np.ndarray | None, now: np.ndarray) -> None:
+        low = np.flatnonzero(now < _LOWEST)
+        short = low if rows is None else rows[low]
+        places = at[short]
+        now[low] = now[low] << 32 | words[places]
+        at[short] = places + 1
 
     for t in range(length):
         model.predict()
-        place = (state & last).astype(np.int32)
-        hit = (place >= model.borders[:, 0]).astype(np.int64) + (place >= model.borders[:, 1])
-        edges = np.zeros((n, 4), np.int32)
-        edges[:, 1:3], edges[:, 3] = model.borders, _ONE
-        low, high = edges[model.rows, hit], edges[model.rows, hit + 1]
-        refill(model.rows, (high - low).astype(_U) * (state >> _U(_BITS)) + (place - low).astype(_U))
-        found = np.where(hit == 0, model.guess[0], model.guess[1])
-        miss = np.flatnonzero(hit == 2)
+        if t % _REFRESH == 0:
+            shares = np.diff(model.kinds.low, axis=1).ravel() // _UNIT
+            table = np.repeat(np.tile(np.arange(_KINDS, dtype=np.uint8), n), shares)
+        hits, kinds, context = model.hits, model.kinds, model.context
+        place = state & _ONE - 1
+        missed = place >= hits.flat[context + 2]
+        wrong = place >= hits.flat[context + 1]
+        event = context + wrong + missed
+        state = hits.share[event] * (state >> _BITS) + place - hits.flat[event]
+        pull(None, state)
+        found = np.where(wrong, model.guess_one, model.guess_two).astype(np.int64)
+        miss = np.flatnonzero(missed)
         if len(miss):
-            now, borders = state[miss], model.kinds[miss]
-            place = (now & last).astype(np.int32)
-            kind = (borders[:, 1:] <= place[:, None]).sum(axis=1)
-            rows = np.arange(len(miss))
-            low, high = borders[rows, kind], borders[rows, kind + 1]
-            refill(miss, (high - low).astype(_U) * (now >> _U(_BITS)) + (place - low).astype(_U))
-            now, bits = state[miss], np.maximum(kind, 1).astype(_U) - _U(1)
-            found[miss] = np.where(kind > 0, now & ((_U(1) << bits) - _U(1)) | _U(1) << bits, _U(0)).astype(np.uint16)
-            refill(miss, now >> bits)
-            model.learn_kinds(miss, borders, kind)
-        out[:, t] = found
-        model.learn(found, hit)
-    return out
-
-
-_BREAK, _LOOSE = re.compile(r"(?<=\S) (?=\S)"), re.compile(r"\s \s")
-
-
-def _chunks(text: str) -> list[str]:
-    """Cuts a text before single spaces. A byte-level vocabulary never joins what stands on either side."""
-    words = text.split(" ")
-    if "" in words or _LOOSE.search(text):
-        words = _BREAK.split(text)
-    return [words[0], *[" " + w for w in words[1:]]]
+            now = state[miss]
+            place = now & _ONE - 1
+            kind = table[miss * (_ONE // _UNIT) + place // _UNIT].astype(np.int64)
+            event_kind = miss * (_KINDS + 1) + kind
+            now = kinds.share[event_kind] * (now >> _BITS) + place - kinds.flat[event_kind]
+            rest, top = _REST[kind], _FIRST_BIT[kind]
+            found[miss] = now & np.maximum(top, 1) - 1 | top
+            now >>= rest
+            pull(miss, now)
+            state[miss] = now
+            kinds.learn(event_kind)
+        out[t] = found
+        model.learn(found, event)
+    return np.ascontiguousarray(out.T)
 
 
 @lru_cache(maxsize=1)
-def _codes(vocabulary: str) -> ChunkCodes:
+def _codes(vocabulary: str) -> ByteLevelIds:
     """One for all tasks of a Python worker; the vocabulary is the content of a tokenizers file."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_str(vocabulary)
-    spaced = np.array([(tokenizer.id_to_token(i) or "").startswith("\u0120") for i in range(tokenizer.get_vocab_size())])
-
-    def encode(chunks: list[str]) -> list[list[int]]:
-        """Chunks with no space but their first character go in long strings, and are told apart by that space."""
-        plain = [k for k, c in enumerate(chunks) if c[:1] == " " and len(c.split()) == 1 and c[1:].strip() == c[1:] != ""]
-        rest = sorted(set(range(len(chunks))) - set(plain))
-        out: list = [None] * len(chunks)
-        strings = [plain[a : a + 500] for a in range(0, len(plain), 500)]
-        for places, found in zip(strings, tokenizer.encode_batch_fast(["".join([chunks[k] for k in s]) for s in strings], add_special_tokens=False)):
-            ids = np.array(found.ids)
-            cuts = np.flatnonzero(spaced[ids])
-            parts = [a.tolist() for a in np.split(ids, cuts[1:])] if len(cuts) == len(places) else [e.ids for e in tokenizer.encode_batch_fast([chunks[k] for k in places], add_special_tokens=False)]
-            for k, part in zip(places, parts):
-                out[k] = part
-        for k, found in zip(rest, tokenizer.encode_batch_fast([chunks[k] for k in rest], add_special_tokens=False)):
-            out[k] = found.ids
-        return out
-
-    return ChunkCodes(encode)
+    return ByteLevelIds(vocabulary)
 
 
 def _file_rows(vocabulary, end: int):
@@ -222,13 +222,11 @@ def _file_rows(vocabulary, end: int):
             return pa.RecordBatch.from_arrays([_one(c[0]) for c in columns], ["part", "number", "n_ids", "doc_ids", "lengths", "sizes", "sums", "coded"])
 
         for batch in batches:
-            for a in range(0, batch.num_rows, 500):
-                some = batch.slice(a, 500)
-                ids, before = codes([_chunks(t or "") for t in some.column("text").to_pylist()])
+            for first, ids, before in codes(batch.column("text")):
                 counts = np.diff(before)
                 out = np.full(len(ids) + len(counts), end, np.uint16)
                 out[ragged(before[:-1] + np.arange(len(counts)), counts)] = ids
-                docs.append(some.column("doc_id"))
+                docs.append(batch.column("doc_id").slice(first, len(counts)))
                 lengths.append(counts + 1)
                 held.append(out)
                 if sum(map(len, held)) >= PART_IDS:

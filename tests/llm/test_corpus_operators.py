@@ -9,9 +9,11 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from doorgrid.llm import queries
+from doorgrid.llm.byte_level import ByteLevelIds
 from doorgrid.llm.components import connected_components
 from doorgrid.llm.mixing import cyclic_weights, mix_sources, mixed_documents, split_blocks, targets
 from doorgrid.llm.perplexity import judge_quality, kneser_ney
@@ -161,6 +163,16 @@ def test_token_files_give_all_ids_back(spark, documents, rows, tmp_path):
         start += len(ids)
 
 
+def test_ids_of_remembered_chunks_are_those_of_whole_texts():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        codes = ByteLevelIds(file.read())
+    rng = np.random.default_rng(4)
+    signs = list(" \n\t  abé'sll1.,中\U0001f600\x1c\x85\u3000\u2003\xa0")
+    texts = [None, "", " ", "a ", "\u3000 \u3000a", *("".join(rng.choice(signs, rng.integers(1, 60))) for _ in range(2_000))]
+    found = [ids[a:b].tolist() for _ in range(2) for _, ids, before in codes(pa.array(texts)) for a, b in zip(before, before[1:])]
+    assert found == 2 * [codes.tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+
+
 def test_coder_on_extremes():
     rng = np.random.default_rng(2)
     blocks = np.stack([np.zeros(2048), np.full(2048, 65_535), rng.integers(0, 65_536, 2048), np.arange(2048) % 3]).astype(np.uint16)
