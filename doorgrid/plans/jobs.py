@@ -595,9 +595,9 @@ def split_oversized_turfs(spark: SparkSession, d: str) -> DataFrame:
 
 
 def balance_turfs_to_range(spark: SparkSession, d: str) -> DataFrame:
-    """Split large and merge small turfs until sizes fall in 10..20 where possible."""
+    """Turfs of 10 to 20 targets; only an area with fewer than 10 has a smaller one."""
     from doorgrid.operators.refine import balance_turfs
-    return balance_turfs(_universe(spark, d), _keys(spark, d), 10, 20)
+    return balance_turfs(_universe(spark, d), _keys(spark, d), 20)
 
 
 def nearest_staging_location(spark: SparkSession, d: str) -> DataFrame:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 
 import pytest
 from pyspark.sql import functions as F
 
+from doorgrid.operators.refine import hilbert_path
 from doorgrid.plans import jobs
 from doorgrid.sources.tables import read_person_quadkeys
 
@@ -78,6 +80,18 @@ def test_balance_turfs(spark, small_dir):
     sizes = out.where("turf is not null").groupBy("geo", "turf").agg(F.count("*").alias("s"))
     listed = {(r.geo, r.turf): r.turf_size for r in out.where("turf is not null").collect()}
     assert {(r.geo, r.turf): r.s for r in sizes.collect()} == listed
+    areas = sizes.groupBy("geo").agg(F.count("*").alias("turfs"), F.min("s").alias("low"), F.max("s").alias("high")).collect()
+    assert all(r.high <= 20 and (r.low >= 10 or r.turfs == 1) for r in areas)
+    assert any(r.turfs > 1 for r in areas)
+
+
+def test_hilbert_path_leads_from_tile_to_adjacent_tile(spark):
+    keys = ["".join(digits) for digits in itertools.product("0123", repeat=4)]
+    rows = spark.createDataFrame([(k,) for k in keys], "key string").select("key", hilbert_path("key").alias("path")).collect()
+    assert sorted(r.path for r in rows) == keys
+    line = [(sum((int(c) & 1) << i for i, c in enumerate(r.key[::-1])), sum((int(c) >> 1) << i for i, c in enumerate(r.key[::-1])))
+            for r in sorted(rows, key=lambda r: r.path)]
+    assert all(abs(a - c) + abs(b - d) == 1 for (a, b), (c, d) in zip(line, line[1:]))
 
 
 def test_iterated_merge_moves_only_small_members(spark, small_dir):
