@@ -205,21 +205,22 @@ def split_threshold_sweep(universe: DataFrame, thresholds: list[int],
 
 def approx_zoom_profile(targets: DataFrame, keys: DataFrame, zooms: list[int] = list(range(9, 15)),
                         target_min: int = 10, target_max: int = 20, max_zoom: int = 14,
-                        rsd: float = 0.01) -> DataFrame:
+                        sketch_bits: int = 13) -> DataFrame:
     """Zoom profile for very large exports, with distinct targets per tile estimated.
 
     It skips deduplicating the export: targets are joined to their keys as
-    delivered and each tile's distinct ids are estimated with HyperLogLog++
-    (``approx_count_distinct``), whose sketches merge map-side, so repeated
-    rows never need their own shuffle.
+    delivered, and each finest tile keeps a sketch of its distinct ids, which
+    is small where ids are few. Larger tiles unite the sketches below them.
+    Estimates have a standard error of about ``1 / sqrt(2 ** sketch_bits)``.
     """
     from doorgrid.operators.universe import usable_keys
 
     keyed = targets.select("id").join(usable_keys(keys, max_zoom), "id")
+    finest = keyed.groupBy("quadkey").agg(F.hll_sketch_agg("id", F.lit(sketch_bits)).alias("ids"))
     lv = F.explode(F.array(*[F.lit(z) for z in zooms])).alias("zoom")
-    per_tile = keyed.select("id", "quadkey", lv).groupBy(
+    per_tile = finest.select("quadkey", "ids", lv).groupBy(
         "zoom", F.expr("substring(quadkey, 1, zoom)").alias("tile")
-    ).agg(F.approx_count_distinct("id", rsd).alias("n"))
+    ).agg(F.hll_sketch_estimate(F.hll_union_agg("ids")).alias("n"))
     return per_tile.groupBy("zoom").agg(
         F.count(F.lit(1)).alias("tiles"),
         F.min("n").cast("long").alias("min_n"),
