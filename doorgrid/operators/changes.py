@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from doorgrid.functions.geo import quadkey
@@ -71,6 +71,21 @@ def upsert_target_changes(targets: DataFrame, additions: DataFrame,
     return current_rows(latest_events(change_events(targets, additions, removals)))
 
 
+def target_history(targets: DataFrame, additions: DataFrame, removals: DataFrame) -> DataFrame:
+    """Every version of every target, with the time span in which it held.
+
+    A version starts at its event's time and ends at the id's next event, or
+    never (NULL). A removal ends a version and starts none. Of events at one
+    time only the winning one counts, as in ``change_events``.
+    """
+    events = change_events(targets, additions, removals)
+    events = events.groupBy("id", F.col("ev.t").alias("valid_from")).agg(F.max("ev").alias("ev"))
+    by_time = Window.partitionBy("id").orderBy("valid_from")
+    spans = events.withColumn("valid_to", F.lead("valid_from").over(by_time)).where(F.col("ev.kind") != REMOVAL)
+    return spans.select("id", "valid_from", "valid_to",
+                        *[F.col(f"ev.row.{c}").alias(c) for c in TARGET_COLUMNS if c != "id"])
+
+
 def latest_additions(additions: DataFrame) -> DataFrame:
     """Each added id's row with the latest ``added_at``, then latest ``loaded_at``."""
     ev = F.struct("added_at", "loaded_at", F.struct(*[F.col(c) for c in TARGET_COLUMNS]).alias("row"))

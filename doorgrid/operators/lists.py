@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doorgrid.functions.ranking import list_label, null_safe_join, rank_within
+from doorgrid.functions.ranking import list_label, rank_within
 
 
 def number_turfs(assigned: DataFrame, turf_col: str = "turf", max_zoom: int = 14) -> DataFrame:
@@ -31,11 +31,11 @@ def attach_numbers(df: DataFrame, numbers: DataFrame, turf_col: str,
                    size_col: str, label_col: str) -> DataFrame:
     """Attach a turf's size and label to each member.
 
-    Matching is null-safe on both the area and the turf, so members of the
-    NULL-turf group get that group's size and label.
+    A member without an area or a turf is on no list, so both stay NULL. The
+    members of an area without a turf still take one rank together.
     """
     right = numbers.select(
         "geo", F.col("turf").alias(turf_col), F.col("turf_size").alias(size_col),
         F.col("list_number").alias(label_col),
     )
-    return null_safe_join(df, right, ["geo", turf_col], "left")
+    return df.join(right, ["geo", turf_col], "left")

@@ -32,6 +32,11 @@ def usable_keys(keys: DataFrame, max_zoom: int) -> DataFrame:
     )
 
 
+def full_name() -> Column:
+    """First name, a space and last name; NULL if either is NULL."""
+    return F.concat(F.col("first_name"), F.lit(" "), F.col("last_name")).alias("name")
+
+
 def with_quadkey(df: DataFrame, zoom: int = 14, lat: str = "lat", lon: str = "lon",
                  out: str = "quadkey") -> DataFrame:
     """Append the Web Mercator tile key of each row's coordinates.
@@ -51,7 +56,6 @@ def build_universe(
     """Targets that pass ``where``, with their key cut to ``max_zoom``.
 
     Returns ``id, geo, name, lat, lon, quadkey`` plus the address columns.
-    ``name`` is first name, a space and last name (NULL if either is NULL).
     Targets without a usable key keep a NULL key. When ``keys`` is ``None``
     the key is computed from the coordinates instead.
     """
@@ -62,7 +66,7 @@ def build_universe(
     base = base.select(
         "id",
         geo_col.alias("geo"),
-        F.concat(F.col("first_name"), F.lit(" "), F.col("last_name")).alias("name"),
+        full_name(),
         F.col("address_latitude").alias("lat"),
         F.col("address_longitude").alias("lon"),
         *ADDRESS_COLUMNS,

@@ -118,15 +118,13 @@ ms AS (SELECT sz.*, ne.neighbor_id, ne.neighbor_turf, ne.dist_mm,
        FROM sz LEFT JOIN ne USING (id)),
 ta AS (SELECT ms.id, ms.state, ms.city, ms.county, ms.zip, ms.address, ms.lat, ms.lon, ms.geo,
               ms.quadkey, ms.zoom, ms.turf, nt2.list_number, ms.final_turf
-       FROM ms LEFT JOIN nt2 ON ms.geo IS NOT DISTINCT FROM nt2.geo
-                            AND ms.turf IS NOT DISTINCT FROM nt2.turf),
+       FROM ms LEFT JOIN nt2 ON ms.geo = nt2.geo AND ms.turf = nt2.turf),
 fn AS (SELECT geo, final_turf, count(DISTINCT id) AS final_turf_size,
               row_number() OVER (PARTITION BY geo ORDER BY count(DISTINCT id) DESC,
                                  final_turf ASC NULLS LAST) AS rank
        FROM ta GROUP BY geo, final_turf),
 fl AS (SELECT ta.*, fn.final_turf_size, {_label('fn.geo', 'fn.rank')} AS final_list_number
-       FROM ta LEFT JOIN fn ON ta.geo IS NOT DISTINCT FROM fn.geo
-                           AND ta.final_turf IS NOT DISTINCT FROM fn.final_turf)"""
+       FROM ta LEFT JOIN fn ON ta.geo = fn.geo AND ta.final_turf = fn.final_turf)"""
 
 
 _LAUNCH = f""",

@@ -18,7 +18,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doorgrid.operators import changes, cut, planning, quality, reports
+from doorgrid.operators import changes, cut, planning, quality, reports, sheets
 from doorgrid.operators.lists import number_turfs as _number_turfs
 from doorgrid.operators.merge import (
     iterated_merge,
@@ -30,7 +30,8 @@ from doorgrid.operators.merge import (
 )
 from doorgrid.operators.nearest import nearest_k
 from doorgrid.operators.universe import UNIVERSE_COLUMNS, build_universe as _build_universe
-from doorgrid.operators.universe import distinct_targets, with_quadkey as _with_quadkey
+from doorgrid.operators.repair import repair_universe
+from doorgrid.operators.universe import distinct_targets, full_name, with_quadkey as _with_quadkey
 from doorgrid.functions.geo import valid_coordinates
 from doorgrid.params import TurfParams
 from doorgrid.plans.pipeline import (
@@ -41,6 +42,7 @@ from doorgrid.plans.pipeline import (
     cut as _cut_stage,
     final_lists as _final_stage,
     run_pipeline,
+    run_stages,
     turf_assignments as _assignment_stage,
 )
 from doorgrid.sources import tables
@@ -369,6 +371,16 @@ def business_turf_run(spark: SparkSession, d: str) -> DataFrame:
     return lists.join(names, "id").select("id", "name", *FINAL_COLUMNS[1:])
 
 
+def repaired_turf_run(spark: SparkSession, d: str) -> DataFrame:
+    """The full run after filling missing or wrong places, keys and counties."""
+    folder = _run_folder(spark, d, "repaired_turf_run")
+    repaired = table_location(spark, f"{folder}/repaired_targets")
+    write_table(repair_universe(_universe(spark, d), _keys(spark, d), tables.read_geo_areas(spark, d)), repaired)
+    universe = read_stored(spark, repaired)
+    lists = run_stages(spark, universe, DEFAULT, StagePaths.under(spark, f"{folder}/"))
+    return lists.join(universe.select("id", "place_source"), "id").select(*FINAL_COLUMNS, "place_source")
+
+
 def export_lists_by_geo(spark: SparkSession, d: str) -> DataFrame:
     """Final lists stored as one folder per area; a rerun replaces those folders."""
     listed = _final(spark, d).where(F.col("final_list_number").isNotNull())
@@ -424,6 +436,32 @@ def approx_turf_size_quantiles(spark: SparkSession, d: str) -> DataFrame:
     return reports.approx_size_quantiles(_final(spark, d))
 
 
+# ---------------------------------------------------------------- printed sheets
+
+def _named_lists(spark: SparkSession, d: str) -> DataFrame:
+    names = distinct_targets(_targets(spark, d)).select("id", full_name())
+    return _final(spark, d).join(names, "id")
+
+
+def household_lists(spark: SparkSession, d: str) -> DataFrame:
+    """One line per household of each final list, with everyone to ask for."""
+    return _store(spark, d, "household_lists", sheets.households(_named_lists(spark, d)))
+
+
+def turf_walk_order(spark: SparkSession, d: str) -> DataFrame:
+    """The order in which to visit the doors of each final list."""
+    return _store(spark, d, "walk_sheets", sheets.walk_order(_named_lists(spark, d)))
+
+
+def turf_outlines(spark: SparkSession, d: str) -> DataFrame:
+    """Outline of each final turf, also written as a map layer of GeoJSON lines."""
+    folder = _run_folder(spark, d, "turf_outlines")
+    write_table(sheets.turf_outlines(_final(spark, d)), table_location(spark, f"{folder}/table"))
+    outlines = read_stored(spark, table_location(spark, f"{folder}/table"))
+    sheets.map_features(outlines).write.text(table_location(spark, f"{folder}/map_layer"))
+    return outlines
+
+
 # ---------------------------------------------------------------- door lists
 
 def launch_points(spark: SparkSession, d: str) -> DataFrame:
@@ -573,6 +611,12 @@ def upsert_target_changes(spark: SparkSession, d: str) -> DataFrame:
     return _store(spark, d, "targets_current", cur)
 
 
+def target_history(spark: SparkSession, d: str) -> DataFrame:
+    """Every version of every target, to restore the universe of any past day."""
+    versions = changes.target_history(_targets(spark, d), tables.read_additions(spark, d), tables.read_removals(spark, d))
+    return _store(spark, d, "target_history", versions)
+
+
 def returf_with_changes(spark: SparkSession, d: str) -> DataFrame:
     """Lists a fresh run gives after applying additions and removals."""
     new_targets, new_keys = changes.apply_changes(

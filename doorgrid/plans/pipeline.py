@@ -82,6 +82,11 @@ def run_pipeline(
     paths = paths or StagePaths.under(spark, "")
     universe = build_universe(targets, keys, geo if geo is not None else params.geo,
                               where, params.max_zoom)
+    return run_stages(spark, universe, params, paths)
+
+
+def run_stages(spark: SparkSession, universe: DataFrame, params: TurfParams, paths: StagePaths) -> DataFrame:
+    """The three stages over a universe made by the caller; returns the stored final lists."""
     write_table(cut(universe, params), paths.cut)
     write_table(turf_assignments(read_stored(spark, paths.cut), params), paths.assignments)
     write_table(final_lists(read_stored(spark, paths.assignments), params), paths.final)

@@ -110,3 +110,7 @@ def read_removals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_staging_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "staging_locations")
+
+
+def read_geo_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "geo_areas")

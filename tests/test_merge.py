@@ -54,10 +54,9 @@ def test_merge_and_final_lists(spark, stage_one):
     assert final[4].final_list_number == "A - 01" and final[4].final_turf_size == 5
     assert final[8].final_list_number == "A - 02"
     assert final[13].final_list_number == "A - 03"
-    # A member left without a recipient forms the NULL-turf group of its area,
-    # which is sized and numbered like any other group.
+    # A member left without a recipient is on no list.
     assert final[15].final_turf is None
-    assert (final[15].final_turf_size, final[15].final_list_number) == (1, "B - 01")
+    assert (final[15].final_turf_size, final[15].final_list_number) == (None, None)
 
 
 def test_keep_option(spark, stage_one):
