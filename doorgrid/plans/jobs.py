@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorgrid.operators import changes, cut, planning, quality, reports, sheets
+from doorgrid.operators.capacity import capacity_lists
 from doorgrid.operators.lists import number_turfs as _number_turfs
 from doorgrid.operators.merge import (
     iterated_merge,
@@ -529,6 +530,16 @@ def staging_walk_lists(spark: SparkSession, d: str) -> DataFrame:
     return _store(spark, d, "walk_lists/staging", lists)
 
 
+def staging_capacity_lists(spark: SparkSession, d: str) -> DataFrame:
+    """Door lists of 40 doors for each volunteer that a staging location holds, each door on one list."""
+    places = tables.read_staging_locations(spark, d).select(
+        "location_id", F.col("county_code").alias("geo"), F.col("latitude").alias("lat"), F.col("longitude").alias("lon"),
+        (F.col("capacity").cast("long") * WALK_LIST_DOORS).alias("room"),
+    )
+    lists = capacity_lists(_doors(_stored_universe(spark, d)), places)
+    return _store(spark, d, "walk_lists/capacity", lists.select("location_id", "door_rank", "id", "dist_mm"))
+
+
 def nearest_neighbor_distance(spark: SparkSession, d: str) -> DataFrame:
     """Distance from every located target to its nearest other target of its area."""
     located = _stored_universe(spark, d).where(
