@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,11 +13,7 @@ ADDRESS_COLUMNS = ["state", "city", "county", "zip", "address"]
 
 
 def distinct_targets(targets: DataFrame) -> DataFrame:
-    """One row per id. Rows sharing an id are copies of each other.
-
-    ``dropDuplicates`` on the id is a hash aggregate with a map-side partial
-    step, so repeated rows are collapsed before the shuffle.
-    """
+    """One row per id. Rows sharing an id are copies of each other."""
     return targets.dropDuplicates(["id"])
 
 
@@ -28,7 +26,8 @@ def usable_keys(keys: DataFrame, max_zoom: int) -> DataFrame:
     return (
         keys.where(is_valid_key("quadkey", max_zoom))
         .select("id", F.substring("quadkey", 1, max_zoom).alias("quadkey"))
-        .dropDuplicates(["id"])
+        .repartition("id")
+        .distinct()
     )
 
 
@@ -52,25 +51,27 @@ def build_universe(
     geo: str | Column = "county_code",
     where: Column | None = None,
     max_zoom: int = 14,
+    columns: Sequence[str] = ("name", "lat", "lon", *ADDRESS_COLUMNS),
 ) -> DataFrame:
     """Targets that pass ``where``, with their key cut to ``max_zoom``.
 
-    Returns ``id, geo, name, lat, lon, quadkey`` plus the address columns.
+    Returns ``id, geo``, the ``columns`` asked for and ``quadkey``. Ask for few
+    columns where few are needed: copies are removed by comparing them all.
     Targets without a usable key keep a NULL key. When ``keys`` is ``None``
     the key is computed from the coordinates instead.
     """
     geo_col = F.col(geo) if isinstance(geo, str) else geo
     # Rows sharing an id are copies, so filtering before removing the copies
-    # gives the same rows and shuffles fewer of them.
-    base = distinct_targets(targets if where is None else targets.where(where))
-    base = base.select(
+    # gives the same rows and shuffles fewer of them. One shuffle by id serves
+    # both the copies and the join, and whole rows are compared without a sort.
+    base = (targets if where is None else targets.where(where)).select(
         "id",
         geo_col.alias("geo"),
         full_name(),
         F.col("address_latitude").alias("lat"),
         F.col("address_longitude").alias("lon"),
         *ADDRESS_COLUMNS,
-    )
+    ).select("id", "geo", *columns).repartition("id").distinct()
     if keys is None:
         return with_quadkey(base, max_zoom)
     return base.join(usable_keys(keys, max_zoom), "id", "left")

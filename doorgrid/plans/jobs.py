@@ -82,9 +82,18 @@ def _keys(spark: SparkSession, d: str) -> DataFrame:
 
 
 def _universe(spark: SparkSession, d: str, params: TurfParams = DEFAULT, where=None,
-              geo=None) -> DataFrame:
-    return _build_universe(_targets(spark, d), _keys(spark, d),
-                           geo if geo is not None else params.geo, where, params.max_zoom)
+              **columns) -> DataFrame:
+    return _build_universe(_targets(spark, d), _keys(spark, d), params.geo, where, params.max_zoom, **columns)
+
+
+def _keyed(spark: SparkSession, d: str, params: TurfParams = DEFAULT) -> DataFrame:
+    """The universe without names and places, for jobs that work on keys."""
+    return _universe(spark, d, params, columns=())
+
+
+def _placed(spark: SparkSession, d: str) -> DataFrame:
+    """The universe without names and addresses."""
+    return _universe(spark, d, columns=("lat", "lon"))
 
 
 def _key(spark: SparkSession, d: str, *extra) -> str:
@@ -100,6 +109,11 @@ def _assigned(spark: SparkSession, d: str, params: TurfParams = DEFAULT) -> Data
                       lambda: cut.assign_turfs(_universe(spark, d, params), params))
 
 
+def _turfs(spark: SparkSession, d: str) -> DataFrame:
+    """First-stage turfs without names and places, stored for jobs that read them several times."""
+    return work_table(spark, "turfs", _key(spark, d, DEFAULT), lambda: cut.assign_turfs(_keyed(spark, d)))
+
+
 def _stored_universe(spark: SparkSession, d: str) -> DataFrame:
     """The universe, stored once per input, for jobs that read it several times."""
     return work_table(spark, "universe", _key(spark, d, DEFAULT),
@@ -148,27 +162,27 @@ def build_filtered_universe(spark: SparkSession, d: str) -> DataFrame:
 
 def tile_counts(spark: SparkSession, d: str) -> DataFrame:
     """Targets per child tile for each parent/child level pair, per area."""
-    return cut.tile_counts(_universe(spark, d))
+    return cut.tile_counts(_keyed(spark, d))
 
 
 def densest_child(spark: SparkSession, d: str) -> DataFrame:
     """Per target and level, the largest count among its parent tile's children."""
-    return cut.densest_child(_universe(spark, d))
+    return cut.densest_child(_keyed(spark, d))
 
 
 def choose_zoom(spark: SparkSession, d: str) -> DataFrame:
     """Each target's turf level."""
-    return cut.choose_zoom(_universe(spark, d))
+    return cut.choose_zoom(_keyed(spark, d))
 
 
 def assign_turfs(spark: SparkSession, d: str) -> DataFrame:
     """Each target's density-adaptive first-stage turf."""
-    return _assigned(spark, d).select("id", "geo", "quadkey", "zoom", "turf")
+    return cut.assign_turfs(_keyed(spark, d)).select("id", "geo", "quadkey", "zoom", "turf")
 
 
 def number_turfs(spark: SparkSession, d: str) -> DataFrame:
     """First-stage turf sizes, ranks and list numbers."""
-    return _number_turfs(_assigned(spark, d))
+    return _number_turfs(_turfs(spark, d))
 
 
 def with_quadkey(spark: SparkSession, d: str) -> DataFrame:
@@ -179,12 +193,12 @@ def with_quadkey(spark: SparkSession, d: str) -> DataFrame:
 
 def zoom_profile(spark: SparkSession, d: str) -> DataFrame:
     """Occupied tiles per zoom 9..14 and how many hold 10 to 20 targets."""
-    return cut.zoom_profile(_universe(spark, d))
+    return cut.zoom_profile(_keyed(spark, d))
 
 
 def zoom_profile_by_geo(spark: SparkSession, d: str) -> DataFrame:
     """The zoom profile per area."""
-    return cut.zoom_profile(_universe(spark, d), by_geo=True)
+    return cut.zoom_profile(_keyed(spark, d), by_geo=True)
 
 
 def approx_zoom_profile(spark: SparkSession, d: str) -> DataFrame:
@@ -195,34 +209,34 @@ def approx_zoom_profile(spark: SparkSession, d: str) -> DataFrame:
 def cut_turfs_per_level_thresholds(spark: SparkSession, d: str) -> DataFrame:
     """First-stage cut with thresholds 40, 30, 25, 20, 15 for levels 10..14."""
     params = DEFAULT.with_(split_at={10: 40, 11: 30, 12: 25, 13: 20, 14: 15})
-    return cut.assign_turfs(_universe(spark, d, params), params).select("id", "geo", "zoom", "turf")
+    return cut.assign_turfs(_keyed(spark, d, params), params).select("id", "geo", "zoom", "turf")
 
 
 def quadtree_cut_by_total(spark: SparkSession, d: str) -> DataFrame:
     """Plain quadtree cut: split while a tile holds more than 20 targets."""
-    return cut.quadtree_cut_by_total(_universe(spark, d), DEFAULT, 20).select(
+    return cut.quadtree_cut_by_total(_keyed(spark, d), DEFAULT, 20).select(
         "id", "geo", "zoom", "turf"
     )
 
 
 def split_threshold_sweep(spark: SparkSession, d: str) -> DataFrame:
     """Turf counts and sizes of the cut for split thresholds 10 to 40."""
-    return cut.split_threshold_sweep(_universe(spark, d), [10, 15, 20, 25, 30, 40], DEFAULT)
+    return cut.split_threshold_sweep(_keyed(spark, d), [10, 15, 20, 25, 30, 40], DEFAULT)
 
 
 def densest_tiles_per_geo(spark: SparkSession, d: str) -> DataFrame:
     """The ten densest zoom-14 tiles of each area."""
-    return reports.densest_tiles(_universe(spark, d), 10)
+    return reports.densest_tiles(_keyed(spark, d), 10)
 
 
 def turf_tile_bounds(spark: SparkSession, d: str) -> DataFrame:
     """Map edges of each first-stage turf tile."""
-    return reports.turf_tile_bounds(_assigned(spark, d))
+    return reports.turf_tile_bounds(cut.assign_turfs(_keyed(spark, d)))
 
 
 def unsplittable_addresses(spark: SparkSession, d: str) -> DataFrame:
     """Exact positions with 20 or more targets, which no zoom can split."""
-    return quality.unsplittable_addresses(_universe(spark, d), 20)
+    return quality.unsplittable_addresses(_universe(spark, d, columns=("lat", "lon", "address")), 20)
 
 
 # ---------------------------------------------------------------- the merge
@@ -467,12 +481,12 @@ def turf_outlines(spark: SparkSession, d: str) -> DataFrame:
 
 def launch_points(spark: SparkSession, d: str) -> DataFrame:
     """Every first-stage turf tile as a ranked starting point."""
-    return planning.launch_points(_assigned(spark, d))
+    return planning.launch_points(_turfs(spark, d))
 
 
 def launch_points_top_n(spark: SparkSession, d: str) -> DataFrame:
     """The five densest launch points of each area."""
-    return planning.top_launch_points(_assigned(spark, d), 5)
+    return planning.top_launch_points(cut.assign_turfs(_keyed(spark, d)), 5)
 
 
 def _doors(universe: DataFrame) -> DataFrame:
@@ -554,7 +568,7 @@ def nearest_neighbor_distance(spark: SparkSession, d: str) -> DataFrame:
 
 def isolated_targets(spark: SparkSession, d: str) -> DataFrame:
     """Located targets with no other target of their area within two kilometres."""
-    located = _universe(spark, d).where(
+    located = _placed(spark, d).where(
         F.col("geo").isNotNull() & valid_coordinates("lat", "lon")
     ).select("id", "geo")
     nn = nearest_neighbor_distance(spark, d).select("id", "dist_mm")
@@ -609,7 +623,7 @@ def validate_targets(spark: SparkSession, d: str) -> DataFrame:
 
 
 def key_coordinate_mismatch(spark: SparkSession, d: str) -> DataFrame:
-    return quality.key_coordinate_mismatch(_universe(spark, d), _keys(spark, d), 14)
+    return quality.key_coordinate_mismatch(_placed(spark, d), _keys(spark, d), 14)
 
 
 # ---------------------------------------------------------------- changes
@@ -652,7 +666,7 @@ def split_oversized_turfs(spark: SparkSession, d: str) -> DataFrame:
 def balance_turfs_to_range(spark: SparkSession, d: str) -> DataFrame:
     """Turfs of 10 to 20 targets; only an area with fewer than 10 has a smaller one."""
     from doorgrid.operators.refine import balance_turfs
-    return balance_turfs(_universe(spark, d), _keys(spark, d), 20)
+    return balance_turfs(_keyed(spark, d), _keys(spark, d), 20)
 
 
 def nearest_staging_location(spark: SparkSession, d: str) -> DataFrame:
