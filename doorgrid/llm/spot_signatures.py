@@ -2,8 +2,9 @@
 
 A spot is a common word with the next two content words after it. Text that
 was copied keeps its spots, while menus, tables and other matter without common
-words hardly add any. A fingerprint holds the number of different spots and the
-smallest of their hashes, enough to tell how alike two sets are.
+words hardly add any. How alike two texts are is counted on all their spots. A
+fingerprint holds the number of different spots, a digest of all of them and the
+smallest of their hashes, which tell roughly how alike it is to any other.
 """
 
 from __future__ import annotations
@@ -25,7 +26,8 @@ COMMON_WORDS = (
     "el los las del y para con por una se no su al lo como"
 ).split()
 CHAIN = 2
-KEPT = 64
+#: Smallest hashes that a fingerprint shows. Comparisons in this module use all spots.
+SHOWN = 64
 
 _BETWEEN = np.ones(256, bool)
 _BETWEEN[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = False
@@ -42,7 +44,7 @@ _COMMON = np.sort(_word_hashes(COMMON_WORDS))
 
 
 def spots(texts: pa.Array) -> Iterator[np.ndarray]:
-    """The distinct spots of each text as sorted 32-bit numbers.
+    """The distinct spots of each text as sorted 64-bit numbers.
 
     A text with no spot gives chains that start at any word; one of fewer words
     than a chain, or none, gives one number for the whole of it. An empty text
@@ -61,9 +63,9 @@ def spots(texts: pa.Array) -> Iterator[np.ndarray]:
         padded = np.append(words, np.uint64(0))
         for k in range(CHAIN):
             chained = chained + mix(padded[content[np.minimum(after + k, len(content) - 1)]]) * _PLACES[k + 1]
-        chained = (mix(chained) >> np.uint64(32)).astype(np.uint32)
+        chained = mix(chained)
         whole = last < text_end
-        entire = (prefixes.of(bounds[:-1], bounds[1:]) >> np.uint64(32)).astype(np.uint32)
+        entire = prefixes.of(bounds[:-1], bounds[1:])
         for i, (a, b) in enumerate(zip(before[:-1].tolist(), before[1:].tolist())):
             found = chained[a:b][common[a:b] & whole[a:b]]
             if not len(found):
@@ -73,22 +75,17 @@ def spots(texts: pa.Array) -> Iterator[np.ndarray]:
             yield np.unique(found)
 
 
-def likeness(left: np.ndarray, right: np.ndarray, sizes: tuple[int, int]) -> float:
-    """Jaccard similarity of two spot sets, from their smallest numbers and their sizes.
-
-    Sets can't be more alike than their sizes are, which decides most unlike pairs at once.
-    """
-    if not min(sizes):
-        return float(sizes[0] == sizes[1])
-    lowest = np.unique(np.concatenate([left, right]))
-    if max(sizes) > KEPT:
-        lowest = lowest[:KEPT]
-    common = np.isin(lowest, left, assume_unique=True) & np.isin(lowest, right, assume_unique=True)
-    return min(float(common.mean()), min(sizes) / max(sizes))
+def likeness(left: np.ndarray, right: np.ndarray) -> float:
+    """Jaccard similarity of two whole spot sets; two empty ones are alike."""
+    if not len(left) or not len(right):
+        return float(len(left) == len(right))
+    common = len(np.intersect1d(left, right, assume_unique=True))
+    return common / (len(left) + len(right) - common)
 
 
-def _text_of(size: int, kept: np.ndarray) -> str:
-    return f"{size:x}:{kept.astype('>u4').tobytes().hex()}"
+def _text_of(found: np.ndarray) -> str:
+    digest = hashlib.blake2b(found.astype("<u8").tobytes(), digest_size=16).hexdigest()
+    return f"{len(found):x}:{digest}:{(found[:SHOWN] >> np.uint64(32)).astype('>u4').tobytes().hex()}"
 
 
 def _deal(splits: list[int], lowest: int):
@@ -128,10 +125,9 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if extra[i] or part[i] != part[i + 1]:
                 continue
             own, nxt = sets[i], sets[i + 1]
-            low, new_low, next_low = own[:KEPT], new[:KEPT], nxt[:KEPT]
             out.append((
-                len(texts[i]), hashlib.sha256(edited[i].encode()).hexdigest(), _text_of(len(own), low), _text_of(len(new), new_low),
-                likeness(low, new_low, (len(own), len(new))), likeness(low, next_low, (len(own), len(nxt))), i,
+                len(texts[i]), hashlib.sha256(edited[i].encode()).hexdigest(), _text_of(own), _text_of(new),
+                likeness(own, new), likeness(own, nxt), i,
             ))
         if out:
             *columns, kept = zip(*out)

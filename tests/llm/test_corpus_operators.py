@@ -22,7 +22,7 @@ from doorgrid.llm.repeats import repeated_passages
 from doorgrid.llm.secrets import hide_secrets, judge_secrets
 from doorgrid.llm.shingle_join import similar_groups
 from doorgrid.llm.small_world import nearest_vectors
-from doorgrid.llm.spot_signatures import fingerprint_documents
+from doorgrid.llm.spot_signatures import COMMON_WORDS, fingerprint_documents
 from doorgrid.llm.token_files import decode_blocks, encode_blocks, read_token_files, write_token_files
 from doorgrid.llm.url_rules import judge_urls
 
@@ -193,6 +193,28 @@ def test_fingerprints(documents, rows):
     assert all(len(p) == 1 for p in prints.values())
 
 
+def _plain_spots(text):
+    words = re.findall(rb"[0-9a-z\x80-\xff]+", text.encode().lower())
+    common = {w.encode() for w in COMMON_WORDS}
+    chains = [(w, *[x for x in words[i + 1 : i + 40] if x not in common][:2]) for i, w in enumerate(words)]
+    chains = [c for c in chains if len(c) == 3]
+    return {c for c in chains if c[0] in common} or set(chains) or ({text.lower()} if text else set())
+
+
+def test_likeness_counts_all_spots(spark):
+    texts = [_words(3_000, 7), _words(1_500, 7) + " " + _words(1_000, 8), _words(900, 8) + " the", "", ""]
+    sets = [_plain_spots(t) for t in texts]
+    assert len(sets[0]) > 64
+    found = fingerprint_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    for r in found:
+        i = r["doc_id"]
+        own, after = sets[i], sets[(i + 1) % len(texts)]
+        text, following = texts[i], texts[(i + 1) % len(texts)]
+        edited = _plain_spots(text[: len(text) - len(text) // 2] + following[: len(text) // 2])
+        for got, other in ((r["near_edited"], edited), (r["near_next"], after)):
+            assert got == (len(own & other) / len(own | other) if own | other else 1.0)
+
+
 def test_secrets(documents):
     found = judge_secrets(documents).collect()
     assert [(r["doc_id"], r["found"]) for r in found if r["is_secret"]] == [(13, TOKEN)]
