@@ -223,6 +223,18 @@ def test_secrets(documents):
     assert all(hidden[i] == t for i, t in enumerate(TEXTS) if i != 13)
 
 
+def test_values_of_secret_names_are_found_whatever_their_form(spark):
+    # Passwords made up for this test.
+    secrets = ["h7nter2", "p@ss!w0rd#x", "tallhorsebatterystaplegun", "ünder!7score", "two words 4 me"]
+    texts = [f'log in with password = "{s}" at noon' for s in secrets] + [f"user: bob\npassword: {s}\nat h7 noon" for s in secrets[:4]]
+    texts += ["The secret: nobody knows it, nobody at all.", "time: noon, place = here"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(r["doc_id"], r["found"]) for r in judge_secrets(table).collect() if r["is_secret"]}
+    assert found == set(enumerate([*secrets, *secrets[:4]]))
+    hidden = {r["doc_id"]: r["text"] for r in hide_secrets(table).collect()}
+    assert [hidden[i] for i in range(len(texts))] == [t.replace(s, "[secret]") for t, s in zip(texts, [*secrets, *secrets[:4], "\0", "\0"])]
+
+
 def test_url_rules(spark):
     rules = spark.createDataFrame([("net", "/", "block"), ("example.net", "/en/", "allow"), ("a.net", "/", "block"), (None, "/", "block")], "host string, path string, verdict string")
     urls = {
