@@ -193,7 +193,10 @@ def _masked(text: str, secrets: list[dict], mark: str) -> str:
 
 
 def hide_secrets(documents: DataFrame, mark: str = "[secret]") -> DataFrame:
-    """``documents`` with a mark in place of every secret in ``text``; all else stays as it is."""
+    """``documents`` with a mark in place of every secret in ``text``; all else stays as it is.
+
+    Ids may be missing or repeated: secrets are hidden in the rows that they were found in.
+    """
     columns = documents.columns
 
     def hide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -203,7 +206,8 @@ def hide_secrets(documents: DataFrame, mark: str = "[secret]") -> DataFrame:
             texts = [_masked(t, s, mark) if s and t else t for t, s in zip(batch.column(at).to_pylist(), secrets)]
             yield batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type)).select(columns)
 
-    secrets = judge_secrets(documents).where("is_secret and doc_id is not null").groupBy("doc_id")
+    key = F.xxhash64("doc_id", "text")
+    secrets = judge_secrets(documents.select(key.alias("doc_id"), "text")).where("is_secret").groupBy(F.col("doc_id").alias("_key"))
     secrets = secrets.agg(F.collect_set(F.struct("start", "found")).alias("_secrets"))
-    joined = documents.join(secrets.hint("shuffle_hash"), "doc_id", "left").select(*columns, "_secrets")
+    joined = documents.withColumn("_key", key).join(secrets.hint("shuffle_hash"), "_key", "left").select(*columns, "_secrets")
     return joined.mapInArrow(hide, documents.schema)

@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from doorgrid.llm import queries
 from doorgrid.llm.byte_level import ByteLevelIds
 from doorgrid.llm.components import connected_components
@@ -235,6 +236,25 @@ def test_values_of_secret_names_are_found_whatever_their_form(spark):
     assert [hidden[i] for i in range(len(texts))] == [t.replace(s, "[secret]") for t, s in zip(texts, [*secrets, *secrets[:4], "\0", "\0"])]
 
 
+def test_stages_decide_on_rows_not_ids(spark, tmp_path):
+    one, two, three = (_words(80, seed) for seed in (11, 12, 13))
+    secret = f'token = "{TOKEN}"'
+    schema = "doc_id long, text string, lang string, source string"
+
+    def texts(stage, rows):
+        table = spark.createDataFrame([(i, t, "en", "s") for i, t in rows], schema)
+        return _ordered((r["doc_id"], r["text"]) for r in stage(spark, table, str(tmp_path)).collect())
+
+    copies = [(1, one), (1, one), (7, one), (None, one), (None, two), (None, two), (1, three)]
+    assert texts(corpus_pipeline.drop_near_copies, copies) == _ordered([(1, one), (None, two), (1, three)])
+    hidden = [(None, 'token = "[secret]"'), (2, 'so token = "[secret]"'), (2, one)]
+    assert texts(corpus_pipeline.mask_secrets, [(None, secret), (2, "so " + secret), (2, one)]) == _ordered(hidden)
+    spark.createDataFrame([(3, 1, 0)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    assert texts(corpus_pipeline.drop_poor_text, [(3, one), (4, one), (4, ""), (None, "")]) == _ordered([(3, one), (4, one)])
+    mixed = texts(corpus_pipeline.mix, [(5, one), (5, two), (None, three), (None, one)])
+    assert {(i, t) for i, t in mixed} <= {(i, " ".join(t.split()[:n])) for i, t in [(5, one), (5, two), (None, three), (None, one)] for n in range(81)}
+
+
 def test_url_rules(spark):
     rules = spark.createDataFrame([("net", "/", "block"), ("example.net", "/en/", "allow"), ("a.net", "/", "block"), (None, "/", "block")], "host string, path string, verdict string")
     urls = {
