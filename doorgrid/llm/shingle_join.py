@@ -30,7 +30,7 @@ from doorgrid.llm.scratch import stored
 SHINGLE_WORDS = 5
 THRESHOLD_PERCENT = 80
 #: Min-hash values of a set, and bands of BAND_WIDTH of them. Two sets at the threshold share
-#: no band with a probability near one in 100,000; sets with a similarity below 0.2 hardly ever share one.
+#: no band, and are missed, with a probability near one in 1,000; sets with a similarity below 0.2 hardly ever share one.
 MIN_HASHES, BANDS, BAND_WIDTH = 128, 64, 8
 #: Documents of one group that a task compares with another such block.
 BLOCK_ROWS = 20_000
