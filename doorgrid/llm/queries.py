@@ -11,6 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from doorgrid.llm.manifest import fold, merkle_paths, record_digest
 from doorgrid.llm.mixing import mix_sources
 from doorgrid.llm.perplexity import judge_quality
 from doorgrid.llm.pieces import Vocabulary, encode_pieces
@@ -32,6 +33,9 @@ URL_RULES = [
 ]
 
 
+UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+
+
 def trusted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that people found to be good and not toxic."""
     return spark.read.parquet(f"{data_dir}/labels.parquet").where("quality = 1 and toxic = 0").select("doc_id")
@@ -112,3 +116,15 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest vectors of every 20th embedding, searched among all."""
     vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
     return nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"), 20)
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in a Merkle manifest, tried out on documents of which a fifth lost their capitals."""
+    documents = spark.read.parquet(f"{data_dir}/documents.parquet")
+    kept = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    changed = F.when(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, record_digest(*kept, F.translate("text", UPPER, UPPER.lower())))
+    leaves = documents.select("doc_id", "source", record_digest(*kept, F.col("text")).alias("leaf"), changed.alias("changed"))
+    found = merkle_paths(leaves).withColumn("folded_root", fold(F.coalesce("changed", "leaf"), F.col("path")))
+    proof = F.sha2(F.array_join(F.transform("path", lambda run: F.concat(run["left"], run["right"])), ""), 256)
+    verified = F.coalesce(F.col("folded_root") == F.col("root"), F.lit(False))
+    return found.select("doc_id", "leaf", "subroot", "root", proof.alias("proof_sha256"), "folded_root", verified.alias("verified"))
