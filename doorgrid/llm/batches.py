@@ -84,6 +84,25 @@ def word_spans(data: np.ndarray, bounds: np.ndarray, between: np.ndarray = IS_SP
     return starts, ends, np.searchsorted(starts, bounds)
 
 
+def word_slices(column: pa.Array | pa.ChunkedArray, between: np.ndarray = IS_SPACE) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Like ``text_slices``, but with the row of each text, and a long text comes in parts cut between two words.
+
+    Memory doesn't grow with the longest text, only with the longest word.
+    """
+    for first, data, bounds in text_slices(column):
+        if len(bounds) > 2 or len(data) <= SLICE_BYTES:
+            yield np.arange(first, first + len(bounds) - 1), data, bounds
+            continue
+        a = 0
+        while a < len(data):
+            b = a + SLICE_BYTES
+            while b < len(data) and not between[data[b : b + SLICE_BYTES]].any():
+                b += SLICE_BYTES
+            b = min(len(data), b + int(np.argmax(between[data[b : b + SLICE_BYTES]]))) if b < len(data) else len(data)
+            yield np.array([first]), data[a:b], np.array([0, b - a])
+            a = b
+
+
 class Prefixes:
     """Polynomial prefix hashes of a byte array: the hash of any range costs one lookup at each end."""
 

@@ -15,6 +15,7 @@ from doorgrid.llm.manifest import fold, merkle_paths, record_digest
 from doorgrid.llm.mixing import mix_sources
 from doorgrid.llm.perplexity import judge_quality
 from doorgrid.llm.pieces import Vocabulary, encode_pieces
+from doorgrid.llm.ranked_search import best_documents
 from doorgrid.llm.repeats import repeated_passages
 from doorgrid.llm.scratch import scratch_path
 from doorgrid.llm.secrets import judge_secrets
@@ -128,3 +129,8 @@ def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     proof = F.sha2(F.array_join(F.transform("path", lambda run: F.concat(run["left"], run["right"])), ""), 256)
     verified = F.coalesce(F.col("folded_root") == F.col("root"), F.lit(False))
     return found.select("doc_id", "leaf", "subroot", "root", proof.alias("proof_sha256"), "folded_root", verified.alias("verified"))
+
+
+def documents_for_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item."""
+    return best_documents(spark.read.parquet(f"{data_dir}/documents.parquet"), spark.read.parquet(f"{data_dir}/benchmark.parquet"), 10)
