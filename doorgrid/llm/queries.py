@@ -11,6 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from doorgrid.llm.main_text import extract_main_text
 from doorgrid.llm.manifest import fold, merkle_paths, record_digest
 from doorgrid.llm.mixing import mix_sources
 from doorgrid.llm.perplexity import judge_quality
@@ -134,3 +135,8 @@ def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_for_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten documents that share most with each benchmark item."""
     return best_documents(spark.read.parquet(f"{data_dir}/documents.parquet"), spark.read.parquet(f"{data_dir}/benchmark.parquet"), 10)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_main_text(spark.read.parquet(f"{data_dir}/pages.parquet"))
