@@ -19,9 +19,10 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from doorgrid.llm.page_lessons import MARK, PageWriter
 from doorgrid.llm.page_tree import PageTrees, describe
+from doorgrid.llm.scratch import stored
 
-#: The model learns from so many made-up pages, with so many trees of this depth.
-LESSONS, TREES, DEPTH = 1500, 30, 5
+#: The model learns from so many made-up pages, written in packs, with so many trees of this depth.
+LESSONS, PACK, TREES, DEPTH = 1500, 50, 30, 5
 #: Characters of pages that are read together.
 TOGETHER = 1 << 21
 
@@ -63,12 +64,20 @@ def _read_tree(text: str) -> Tree:
     return feature.astype(int), threshold, left.astype(int), right.astype(int), value
 
 
-def learn(spark: SparkSession, pages: list[str]) -> list[Tree]:
-    """Boosted trees from pages with marked main text."""
-    features, label = labelled_nodes(pages)
-    table = pa.table({"features": list(features.astype(float)), "label": label})
-    lessons = spark.createDataFrame(table).select(array_to_vector("features").alias("features"), "label")
-    model = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, stepSize=0.2, seed=5).fit(lessons.coalesce(2))
+def _lessons(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for seed in batch.column("id").to_pylist():
+            writer = PageWriter(seed)
+            features, label = labelled_nodes([writer.page() for _ in range(PACK)])
+            lists = pa.FixedSizeListArray.from_arrays(pa.array(features.astype(float).ravel()), features.shape[1]).cast(pa.list_(pa.float64()))
+            yield pa.RecordBatch.from_arrays([lists, pa.array(label)], ["features", "label"])
+
+
+def learn(spark: SparkSession) -> list[Tree]:
+    """Boosted trees from made-up pages, which are written and described by the executors."""
+    nodes = stored(spark.range(0, LESSONS // PACK, 1, 4).mapInArrow(_lessons, "features array<double>, label double"))
+    lessons = nodes.select(array_to_vector("features").alias("features"), "label")
+    model = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, stepSize=0.2, seed=5).fit(lessons)
     trees = [_read_tree(tree.toDebugString) for tree in model.trees]
     return [(*tree[:4], tree[4] * weight) for tree, weight in zip(trees, model.treeWeights)]
 
@@ -128,8 +137,7 @@ def extract_main_text(pages: DataFrame, trees: list[Tree] | None = None) -> Data
     one; further columns are left out.
     """
     if trees is None:
-        writer = PageWriter(5)
-        trees = learn(pages.sparkSession, [writer.page() for _ in range(LESSONS)])
+        trees = learn(pages.sparkSession)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
