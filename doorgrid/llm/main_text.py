@@ -95,17 +95,21 @@ def log_odds(trees: list[Tree], features: np.ndarray) -> np.ndarray:
 def kept_nodes(parent: list[int], odds: np.ndarray, is_run: np.ndarray) -> np.ndarray:
     """The choice of nodes with the best sum of log odds in which every kept node's parent is kept.
 
-    An element is only worth keeping with something in it.
+    An element is kept with one of its children at least, the best if none is worth it alone.
     """
-    gain, within = odds.tolist(), [0.0] * len(parent)
-    runs = is_run.tolist()
-    for i in range(len(parent) - 1, -1, -1):
-        gain[i] = gain[i] + within[i] if runs[i] or within[i] > 0 else 0.0
-        if parent[i] >= 0 and gain[i] > 0:
-            within[parent[i]] += gain[i]
-    kept = [False] * len(parent)
+    n, gain, runs = len(parent), odds.tolist(), is_run.tolist()
+    within, best = [0.0] * n, [-1] * n
+    for i in range(n - 1, -1, -1):
+        if not runs[i]:
+            gain[i] += within[i] or (gain[best[i]] if best[i] >= 0 else -np.inf)
+        p = parent[i]
+        if p >= 0:
+            within[p] += max(0.0, gain[i])
+            if best[p] < 0 or gain[i] >= gain[best[p]]:
+                best[p] = i
+    kept = [False] * n
     for i, p in enumerate(parent):
-        kept[i] = gain[i] > 0 and (p < 0 or kept[p])
+        kept[i] = gain[i] > 0 if p < 0 else kept[p] and (gain[i] > 0 or best[p] == i)
     return np.array(kept, bool)
 
 
