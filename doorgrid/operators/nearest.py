@@ -1,88 +1,103 @@
-"""Exact k-nearest search within an area, as equi-joins on a grid of cells.
+"""Exact k-nearest search within an area, through a packed tree of blocks.
 
 Pairing every two records of an area is quadratic, and a fixed search radius
 is wrong: a record's nearest eligible neighbour may be hundreds of kilometres
 away. ``nearest_k`` returns exactly what the brute-force search would return,
-ordered by whole-millimetre haversine distance then candidate id, using only
-joins on ``(geo, level, cell)``:
+ordered by whole-millimetre haversine distance then candidate id:
 
 1. Points become Earth-centred 3-D coordinates in metres. Straight-line
    (chord) distance never exceeds great-circle distance and orders pairs the
    same way, with no special case at the poles or the antimeridian.
-2. Space is cut into cubes at levels ``i`` of side ``base * 2**i``, from a few
-   tens of metres up to a level whose single cube holds the whole Earth.
-3. Candidates at one exact position tie on distance for every query, so only
+2. Candidates at one exact position tie on distance for every query, so only
    the ``K`` smallest ids per position can ever be chosen; the rest are
-   dropped before anything else (a partial top-K before the shuffle). Query
-   points at one exact position share one search.
-4. For each query point, the finest level whose own cube holds at least
-   ``need = min(K, candidates in the area)`` candidates is found by a lookup
-   against per-cube counts. Up to two levels finer, the 3x3x3 block of cubes
-   around the point may already hold ``need``. Any cube or block holding
-   ``need`` candidates bounds the K-th distance by its farthest corner; the
-   smaller bound is ``r``.
-5. The block of 27 cubes at the first level whose side is at least
-   ``r + 2 mm`` then contains every candidate that can be among the K
-   nearest; a 2 mm margin keeps mm-rounded ties exact. Cubes farther than
-   ``r`` are skipped before the join, candidates beyond ``r`` after it, and a
-   top-K window (planned with a partial limit) keeps the winners.
-
-There is no cross join, no collect and no per-row Python. A hot position is
-cut to ``K`` rows before the shuffle; dense areas resolve at fine levels, so
-each join key holds few candidates.
+   dropped first. Query points at one exact position share one search.
+3. The candidates of each area are put in the order of their tile keys, which
+   keeps neighbours together, and cut into blocks of equal size. Each block
+   has a bounding box. Blocks of blocks have boxes too, up to a short list
+   for each area.
+4. A query first goes straight down this tree to one block near it. Its K-th
+   distance there bounds the search; a 2 mm margin keeps mm-rounded ties.
+5. It then goes down again, to every block whose box begins within that
+   distance. A top-K window (planned with a partial limit) keeps the winners.
+
+Each candidate is stored once, and no join key stands for more than one block,
+however large or dense an area is.
 """
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from doorgrid.functions.geo import EARTH_RADIUS_M, haversine_mm, unit_xyz, valid_coordinates
+from doorgrid.functions.geo import EARTH_RADIUS_M, haversine_mm, quadkey, unit_xyz, valid_coordinates
+from doorgrid.sources.storage import stored
 
-BASE_CELL_M = 25.0
-MAX_FINE_CELL_M = 500_000.0
+#: Candidates in a block (more if K is larger), boxes in a larger one, and boxes that an area may list.
+BLOCK_ROWS, FAN_OUT, LISTED = 32, 16, 48
+_CURVE_ZOOM = 20
 _MARGIN_M = 0.002
-_OFFSETS = list(itertools.product((-1, 0, 1), repeat=3))
-
-
-def cell_sizes(base: float = BASE_CELL_M) -> list[float]:
-    """Cube sides per level: doubling from ``base`` up to a few hundred
-    kilometres, then one level whose single cube holds the whole Earth.
-    Searches wider than the finest levels are rare, so the levels between
-    are left out; the whole-Earth level still bounds every search."""
-    sizes = [base]
-    while sizes[-1] * 2 <= MAX_FINE_CELL_M:
-        sizes.append(sizes[-1] * 2)
-    whole = sizes[-1]
-    while whole <= 2 * EARTH_RADIUS_M + 1.0:
-        whole *= 2
-    sizes.append(whole)
-    return sizes
-
-
-def _with_xyz(df: DataFrame) -> DataFrame:
-    x, y, z = unit_xyz("lat", "lon")
-    # Shift by the radius so every coordinate is non-negative and the top
-    # level holds the whole Earth in the single cube (0, 0, 0).
-    return df.select(
-        "*",
-        (x + EARTH_RADIUS_M).alias("_x"),
-        (y + EARTH_RADIUS_M).alias("_y"),
-        (z + EARTH_RADIUS_M).alias("_z"),
+_AXES = ("x", "y", "z")
+_BOX = ("x0", "x1", "y0", "y1", "z0", "z1")
+
+
+def _with_xyz(df: DataFrame, prefix: str = "") -> DataFrame:
+    return df.select("*", *(c.alias(f"{prefix}{a}") for a, c in zip(_AXES, unit_xyz("lat", "lon"))))
+
+
+def _in_curve_order(cand: DataFrame) -> DataFrame:
+    """``cand`` stored with each row's place ``pos`` among those of its area, from 0, and the area's ``total``.
+
+    Rows are sorted in ranges, so a large area is spread over many tasks. Its
+    rows in earlier ranges are then counted and added.
+    """
+    keyed = cand.withColumn("_key", quadkey("lat", "lon", _CURVE_ZOOM))
+    dealt = stored(
+        keyed.repartitionByRange("geo", "_key", "lat", "lon").sortWithinPartitions("geo", "_key", "lat", "lon", "cid").drop("_key")
+        .withColumns({"_part": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
     )
+    runs = dealt.groupBy("geo", "_part").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("geo").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    runs = runs.select("geo", "_part", (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first")).alias("_shift"),
+                       F.sum("_n").over(Window.partitionBy("geo")).alias("total"))
+    return dealt.join(runs, ["geo", "_part"]).withColumn("pos", F.col("_row") + F.col("_shift")).drop("_part", "_row", "_shift")
+
+
+def _boxes(rows: DataFrame, n: Column, edges: dict[str, Column], *more: Column) -> DataFrame:
+    """One box ``geo, node, n, x0 ... z1`` around the rows of each node."""
+    corners = [(F.min if e.endswith("0") else F.max)(edges[e]).alias(e) for e in _BOX]
+    return rows.groupBy("geo", "node").agg(n.alias("n"), *corners, *more)
+
+
+def _square(c: Column) -> Column:
+    return c * c
+
+
+def _near(box: Column) -> Column:
+    """Squared distance from the query to the nearest point of a box."""
+    gaps = (F.greatest(F.lit(0.0), box[f"{a}0"] - F.col(f"q_{a}"), F.col(f"q_{a}") - box[f"{a}1"]) for a in _AXES)
+    return reduce(Column.__add__, map(_square, gaps))
+
 
+def _far(box: Column) -> Column:
+    """Squared distance from the query to the farthest corner of a box."""
+    reaches = (F.greatest(F.col(f"q_{a}") - box[f"{a}0"], box[f"{a}1"] - F.col(f"q_{a}")) for a in _AXES)
+    return reduce(Column.__add__, map(_square, reaches))
 
-def _level_column(sizes: Sequence[float]) -> F.Column:
-    return F.explode(
-        F.array(*[F.struct(F.lit(i).alias("lvl"), F.lit(s).alias("side")) for i, s in enumerate(sizes)])
-    ).alias("_lv")
 
+def _chord(row: Column) -> Column:
+    """Squared distance from the query to a candidate."""
+    return reduce(Column.__add__, (_square(row[a] - F.col(f"q_{a}")) for a in _AXES))
 
-def _cells(side: F.Column) -> list[F.Column]:
-    return [F.floor(F.col(a) / side).alias(c) for a, c in (("_x", "cx"), ("_y", "cy"), ("_z", "cz"))]
+
+def _down(points: DataFrame, tops: DataFrame, levels: list[DataFrame], choose: Column) -> DataFrame:
+    """Each query with the blocks (``node``) that ``choose`` leads to from its area's ``boxes``."""
+    found = points.join(tops, "geo").withColumn("node", choose).drop("boxes")
+    for level in reversed(levels):
+        found = found.join(level, ["geo", "node"]).drop("node").withColumn("node", choose).drop("boxes")
+    return found
 
 
 def nearest_k(
@@ -92,7 +107,9 @@ def nearest_k(
     *,
     exclude_self: bool = False,
     cand_cols: Sequence[str] = (),
-    base_cell_m: float = BASE_CELL_M,
+    block_rows: int = BLOCK_ROWS,
+    fan_out: int = FAN_OUT,
+    listed: int = LISTED,
 ) -> DataFrame:
     """For each query, its ``k`` nearest candidates in the same area.
 
@@ -107,143 +124,44 @@ def nearest_k(
     if k < 1:
         raise ValueError("k must be positive")
     big_k = k + 1 if exclude_self else k
-    sizes = cell_sizes(base_cell_m)
-    top = len(sizes) - 1
+    size = max(block_rows, big_k)
     usable = F.col("geo").isNotNull() & valid_coordinates("lat", "lon")
 
     cand = candidates.where(usable).select("geo", "cid", "lat", "lon", *cand_cols)
     by_position = Window.partitionBy("geo", "lat", "lon").orderBy("cid")
-    cand = (
-        cand.withColumn("_pos_rank", F.row_number().over(by_position))
-        .where(F.col("_pos_rank") <= big_k)
-        .drop("_pos_rank")
-    )
-    cand = _with_xyz(cand)
-
-    # Candidates placed in their cube at every level.
-    cand_lv = cand.select("*", _level_column(sizes)).select(
-        "*", F.col("_lv.lvl").alias("lvl"), *_cells(F.col("_lv.side"))
-    ).drop("_lv")
-
-    # Candidates per cube, per level, and per area.
-    cube_counts = cand_lv.groupBy("geo", "lvl", "cx", "cy", "cz").agg(F.count(F.lit(1)).alias("n"))
-    totals = cand.groupBy("geo").agg(F.count(F.lit(1)).alias("total"))
-    offs = F.explode(
-        F.array(*[F.struct(F.lit(a).alias("dx"), F.lit(b).alias("dy"), F.lit(c).alias("dz"))
-                  for a, b, c in _OFFSETS])
-    ).alias("_o")
-
-    side_table = F.array(*[F.lit(x) for x in sizes])
-
-    def side_of(level: F.Column) -> F.Column:
-        # Levels below 0 (asked for by the finer-block step) never match a cube
-        # count, so any side serves them.
-        # (``when`` rather than ``greatest``, which would turn NULL into 0.)
-        clamped = F.when(level < 0, F.lit(0)).otherwise(level).cast("int")
-        return F.element_at(side_table, clamped + 1)
-
-    def corner_radius(level: F.Column, reach: int) -> F.Column:
-        """Farthest distance from the point to a corner of the block of cubes
-        within ``reach`` cubes of its own cube at ``level``."""
-        side = side_of(level)
-
-        def far(axis: str) -> F.Column:
-            c = F.floor(F.col(axis) / side)
-            return F.greatest(F.col(axis) - (c - reach) * side, (c + 1 + reach) * side - F.col(axis))
-
-        return F.sqrt(far("_x") ** 2 + far("_y") ** 2 + far("_z") ** 2)
-
-    # Distinct query positions; ``need`` candidates must be found for each.
-    points = _with_xyz(queries.where(usable).select("geo", "lat", "lon").distinct()).join(
-        totals, "geo"
-    ).withColumn("need", F.least(F.lit(big_k).cast("long"), F.col("total"))).drop("total")
-    point_key = ["geo", "lat", "lon"]
-
-    # The finest level whose own cube holds ``need`` candidates: a lookup per
-    # level against the cube counts, no pairs. The point's own columns ride
-    # along in the grouping, so nothing is joined back.
-    carried = [*point_key, "_x", "_y", "_z", "need"]
-    point_lv = points.select(*carried, _level_column(sizes)).select(
-        *carried, F.col("_lv.lvl").alias("lvl"), *_cells(F.col("_lv.side"))
-    )
-    located = (
-        point_lv.join(cube_counts, ["geo", "lvl", "cx", "cy", "cz"])
-        .where(F.col("n") >= F.col("need"))
-        .groupBy(*carried)
-        .agg(F.min("lvl").alias("lvl_own"))
-    )
-
-    # One and two levels finer, the 3x3x3 block around the point often already
-    # holds ``need`` candidates and gives a tighter bound. Both blocks are
-    # summed in one aggregate; the left join keeps points with empty blocks.
-    finer = F.explode(F.array(F.col("lvl_own") - 2, F.col("lvl_own") - 1)).alias("lvl")
-    block_sum = (
-        located.select(*carried, "lvl_own", finer)
-        .select("*", offs)
-        .select(
-            *carried, "lvl_own", "lvl",
-            *[
-                (F.floor(F.col(a) / side_of(F.col("lvl"))) + F.col(f"_o.{d}")).alias(c)
-                for a, d, c in (("_x", "dx", "cx"), ("_y", "dy", "cy"), ("_z", "dz", "cz"))
-            ],
-        )
-        .join(cube_counts, ["geo", "lvl", "cx", "cy", "cz"], "left")
-        .groupBy(*carried, "lvl_own")
-        .agg(*[
-            F.coalesce(F.sum(F.when(F.col("lvl") == F.col("lvl_own") - d, F.col("n"))), F.lit(0))
-            .alias(f"_b{d}") for d in (1, 2)
-        ])
-    )
-    lvl_block = (
-        F.when((F.col("lvl_own") >= 2) & (F.col("_b2") >= F.col("need")), F.col("lvl_own") - 2)
-        .when((F.col("lvl_own") >= 1) & (F.col("_b1") >= F.col("need")), F.col("lvl_own") - 1)
-    )
-    blocks = block_sum.withColumn("lvl_block", lvl_block)
-
-    # Every one of the K nearest lies within ``_r``. Search the 27 cubes at
-    # the first level whose side is at least ``_r``.
-    search = blocks.withColumn(
-        "_r",
-        F.least(
-            corner_radius(F.col("lvl_own"), 0),
-            F.coalesce(corner_radius(F.col("lvl_block"), 1), F.lit(float("inf"))),
-        ) + _MARGIN_M,
-    )
-    lvl = F.least(F.greatest(F.ceil(F.log2(F.col("_r") / base_cell_m)), F.lit(0)), F.lit(top))
-    lvl = F.when((lvl < top) & (side_of(lvl) < F.col("_r")), lvl + 1).otherwise(lvl)
-    search = search.withColumn("lvl", F.least(lvl, F.lit(top)).cast("int"))
-    side = side_of(F.col("lvl"))
-
-    # The 27 cubes around each point at its search level, minus cubes whose
-    # nearest face is farther than the radius.
-    probes = search.select("*", offs).select(
-        F.col("geo"), F.col("lat").alias("q_lat"), F.col("lon").alias("q_lon"),
-        F.col("_x").alias("q_x"), F.col("_y").alias("q_y"), F.col("_z").alias("q_z"),
-        "_r", "lvl", side.alias("_side"),
-        *[
-            (F.floor(F.col(a) / side) + F.col(f"_o.{d}")).alias(c)
-            for a, d, c in (("_x", "dx", "cx"), ("_y", "dy", "cy"), ("_z", "dz", "cz"))
-        ],
-    )
-
-    def gap(q: str, c: str) -> F.Column:
-        lo = F.col(c) * F.col("_side")
-        hi = lo + F.col("_side")
-        return F.greatest(F.lit(0.0), lo - F.col(q), F.col(q) - hi)
-
-    probes = probes.where(
-        gap("q_x", "cx") ** 2 + gap("q_y", "cy") ** 2 + gap("q_z", "cz") ** 2 <= F.col("_r") ** 2
-    ).drop("_side")
-
-    pairs = probes.join(cand_lv, ["geo", "lvl", "cx", "cy", "cz"]).where(
-        (F.col("_x") - F.col("q_x")) ** 2
-        + (F.col("_y") - F.col("q_y")) ** 2
-        + (F.col("_z") - F.col("q_z")) ** 2
-        <= F.col("_r") ** 2
-    )
-    pairs = pairs.select(
-        "geo", "q_lat", "q_lon", "cid", *cand_cols,
-        haversine_mm("q_lat", "q_lon", "lat", "lon").alias("dist_mm"),
+    cand = cand.withColumn("_same", F.row_number().over(by_position)).where(F.col("_same") <= big_k).drop("_same")
+    cand = _with_xyz(_in_curve_order(cand)).withColumn("node", F.floor(F.col("pos") / size))
+
+    # Blocks with their candidates, then boxes of boxes until every area's list is short.
+    rows = F.collect_list(F.struct("cid", "lat", "lon", *_AXES, *cand_cols)).alias("rows")
+    blocks = stored(_boxes(cand, F.count(F.lit(1)), {e: F.col(e[0]) for e in _BOX}, F.first("total").alias("total"), rows))
+    most = -(-(blocks.agg(F.max("total")).first()[0] or 0) // size)
+    boxes, levels = blocks.select("geo", "node", "n", *_BOX), []
+    while most > listed:
+        inner = boxes.withColumnRenamed("node", "child").withColumn("node", F.floor(F.col("child") / fan_out))
+        children = F.collect_list(F.struct(F.col("child").alias("node"), "n", *_BOX)).alias("boxes")
+        grouped = stored(_boxes(inner, F.sum("n"), {e: F.col(e) for e in _BOX}, children))
+        levels.append(grouped.select("geo", "node", "boxes"))
+        boxes, most = grouped.select("geo", "node", "n", *_BOX), -(-most // fan_out)
+    tops = boxes.groupBy("geo").agg(F.collect_list(F.struct("node", "n", *_BOX)).alias("boxes"))
+
+    # Few query rows make much work, so they are spread over all partitions however small they are.
+    spread = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    points = queries.where(usable).select("geo", "lat", "lon").repartition(spread, "geo", "lat", "lon").distinct()
+    points = _with_xyz(points, "q_").withColumnsRenamed({"lat": "q_lat", "lon": "q_lon"})
+
+    full = F.transform("boxes", lambda b: F.struct(F.when(b["n"] >= big_k, _far(b)).otherwise(float("inf")), b["node"].alias("node")))
+    first = _down(points, tops, levels, F.array_min(full)["node"]).join(blocks.select("geo", "node", "rows"), ["geo", "node"])
+    kth = F.get(F.array_sort(F.transform("rows", _chord)), F.lit(big_k - 1))
+    bound = F.coalesce(_square(F.sqrt(kth) + _MARGIN_M), F.lit(float("inf")))  # few candidates: all count
+    bounded = first.withColumn("bound", bound).drop("node", "rows")
+    within = F.explode(F.transform(F.filter("boxes", lambda b: _near(b) <= F.col("bound")), lambda b: b["node"]))
+    found = _down(bounded, tops, levels, within).join(blocks.select("geo", "node", "rows"), ["geo", "node"])
+
+    row = F.col("row")
+    pairs = found.withColumn("row", F.explode("rows")).where(_chord(row) <= F.col("bound")).select(
+        "geo", "q_lat", "q_lon", "row.cid", *(row[c].alias(c) for c in cand_cols),
+        haversine_mm("q_lat", "q_lon", row["lat"], row["lon"]).alias("dist_mm"),
     )
     by_point = Window.partitionBy("geo", "q_lat", "q_lon").orderBy("dist_mm", "cid")
     best = pairs.withColumn("_rank", F.row_number().over(by_point)).where(F.col("_rank") <= big_k)

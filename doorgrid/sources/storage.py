@@ -1,16 +1,20 @@
 """Where jobs store tables and checkpoints.
 
-Jobs write each run's tables to a folder of its own and read the newest
-complete one, so no run disturbs another that is still reading. Older runs stay
-until they are removed by hand. Iterative jobs cut their lineage with reliable
-``checkpoint()`` into the folder the cluster names in ``spark.checkpoint.dir``.
+Jobs write each run's tables to a folder of its own and then publish the run:
+from that moment its tables, and only they, stand under their stable names. A run
+that breaks before is never seen, and a frame opened on an earlier run stays
+readable. Files of earlier runs stay until they are removed by hand. Iterative jobs
+cut their lineage with reliable ``checkpoint()`` into the folder the cluster names in
+``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
+import re
 import time
+from collections.abc import Sequence
 from functools import cache
 from importlib import resources
 from uuid import uuid4
@@ -18,6 +22,9 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_ROOT_CONF = "spark.doorgrid.output.dir"
+#: Database with a view of every published table.
+DATABASE = "doorgrid"
+_MARK = "_PUBLISHED"
 
 
 def _session(df_or_spark) -> SparkSession:
@@ -57,16 +64,52 @@ def new_run(spark: SparkSession, name: str) -> str:
     return f"{name}/{time.time_ns():020d}-{uuid4().hex[:8]}"
 
 
-def latest_run(spark: SparkSession, name: str, table: str = "") -> str | None:
-    """The newest run of ``name`` whose ``table`` is complete, as ``new_run`` names it."""
-    jvm = spark.sparkContext._jvm
-    folder = jvm.org.apache.hadoop.fs.Path(table_location(spark, name))
+def _runs(spark: SparkSession, name: str) -> list[str]:
+    """All runs of ``name``, newest first."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_location(spark, name))
     fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     runs = [s.getPath().getName() for s in fs.listStatus(folder)] if fs.exists(folder) else []
-    for run in sorted(runs, reverse=True):
-        if is_complete(spark, table_location(spark, os.path.join(name, run, table))):
-            return f"{name}/{run}"
-    return None
+    return [f"{name}/{run}" for run in sorted(runs, reverse=True)]
+
+
+def latest_run(spark: SparkSession, name: str, table: str = "") -> str | None:
+    """The newest run of ``name`` whose ``table`` is complete, as ``new_run`` names it."""
+    return next((run for run in _runs(spark, name) if is_complete(spark, table_location(spark, os.path.join(run, table)))), None)
+
+
+def publish(spark: SparkSession, run: str, tables: Sequence[str] = ("",)) -> None:
+    """Put the finished ``tables`` of ``run`` in place of those of earlier runs.
+
+    One marker file makes the switch for all tables at once. Where the session's
+    catalog lasts, each table can also be read as the view ``view_name`` gives.
+    """
+    missing = [t for t in tables if not is_complete(spark, table_location(spark, os.path.join(run, t)))]
+    if missing:
+        raise ValueError(f"not completely written: {missing}")
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_location(spark, run), _MARK)
+    marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(marker, True).close()
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {DATABASE}")
+    for table in tables:
+        path = table_location(spark, os.path.join(run, table))
+        spark.sql(f"CREATE OR REPLACE VIEW {view_name(os.path.dirname(run), table)} AS SELECT * FROM parquet.`{path}`")
+
+
+def view_name(name: str, table: str = "") -> str:
+    """The view under which a published table of the job ``name`` is found."""
+    return f"{DATABASE}." + re.sub(r"\W+", "_", f"{name} {table}".strip())
+
+
+def published_run(spark: SparkSession, name: str) -> str | None:
+    """The run of ``name`` whose tables are in force, as ``new_run`` names it."""
+    return next((run for run in _runs(spark, name) if _exists(spark, table_location(spark, run), _MARK)), None)
+
+
+def published(spark: SparkSession, name: str, table: str = "") -> DataFrame:
+    """The table of the job ``name`` as last published."""
+    run = published_run(spark, name)
+    if run is None:
+        raise ValueError(f"nothing published as {name}")
+    return read_stored(spark, table_location(spark, os.path.join(run, table)))
 
 
 @cache
@@ -116,6 +159,19 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Write ``df`` as a table next to the checkpoints and read it back.
+
+    Like a checkpoint this cuts the lineage, but later plans know the table's
+    size and read only the columns they need. It goes when the application ends.
+    """
+    spark = _session(df)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(ensure_checkpoint_dir(spark), f"table-{uuid4().hex}")
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(path)
+    df.write.parquet(path.toString())
+    return spark.read.schema(df.schema).parquet(path.toString())
+
+
 def fingerprint(spark: SparkSession, paths: list[str], *extra) -> str:
     """Short hash of input locations (size, file count and modification time),
     any extra values and the code version, naming tables derived from exactly those."""
@@ -131,11 +187,14 @@ def fingerprint(spark: SparkSession, paths: list[str], *extra) -> str:
     return hashlib.sha1(repr((parts, extra, code_version())).encode()).hexdigest()[:16]
 
 
+def _exists(spark: SparkSession, folder: str, name: str) -> bool:
+    file = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, name)
+    return file.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(file)
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when a table was fully written at ``path``."""
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
-    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+    return _exists(spark, path, "_SUCCESS")
 
 
 def work_table(spark: SparkSession, name: str, key: str, build) -> DataFrame:

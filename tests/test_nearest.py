@@ -63,6 +63,15 @@ def test_matches_brute_force(spark, k, exclude):
     assert _same(got, want)
 
 
+@pytest.mark.parametrize("k,exclude", [(1, True), (7, False)])
+def test_small_blocks_and_many_levels_give_the_same(spark, k, exclude):
+    rows = _points(k + 50, 500)
+    cands = spark.createDataFrame(rows, "geo string, cid long, lat double, lon double").repartition(7)
+    queries = cands.withColumnRenamed("cid", "qid")
+    got = nearest_k(queries, cands, k, exclude_self=exclude, block_rows=2, fan_out=2, listed=2)
+    assert _same(got, brute_force(queries, cands, k, exclude))
+
+
 def test_far_only_candidate_is_found(spark):
     q = spark.createDataFrame([("A", 1, 39.0, -86.0)], "geo string, qid long, lat double, lon double")
     c = spark.createDataFrame([("A", 7, 45.0, -70.0), ("B", 8, 39.0, -86.0)],
