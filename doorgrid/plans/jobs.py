@@ -39,6 +39,7 @@ from doorgrid.plans.pipeline import (
     ASSIGNMENT_COLUMNS,
     CUT_COLUMNS,
     FINAL_COLUMNS,
+    STAGE_TABLES,
     StagePaths,
     cut as _cut_stage,
     final_lists as _final_stage,
@@ -52,6 +53,8 @@ from doorgrid.sources.storage import (
     fingerprint,
     latest_run,
     new_run,
+    publish,
+    published_run,
     read_stored,
     table_location,
     work_table,
@@ -120,22 +123,36 @@ def _stored_universe(spark: SparkSession, d: str) -> DataFrame:
                       lambda: _universe(spark, d))
 
 
+def output_name(spark: SparkSession, d: str, name: str) -> str:
+    """The stable name of a job's output over the tables in ``d``; see ``storage.published``."""
+    return f"{name}-{data_tag(spark, d)}"
+
+
 def _run_folder(spark: SparkSession, d: str, name: str) -> str:
     """A new folder for this run of a job over the tables in ``d``."""
-    return new_run(spark, f"{name}-{data_tag(spark, d)}")
+    return new_run(spark, output_name(spark, d, name))
 
 
 def _store(spark: SparkSession, d: str, name: str, table: DataFrame) -> DataFrame:
-    path = table_location(spark, _run_folder(spark, d, name))
-    write_table(table, path)
+    """Write a job's only table and put it in place of the last run's."""
+    run = _run_folder(spark, d, name)
+    path = write_table(table, table_location(spark, run))
+    publish(spark, run)
     return read_stored(spark, path)
 
 
 def _stored_run(spark: SparkSession, d: str, name: str, params: TurfParams = DEFAULT,
                 where=None, geo=None) -> DataFrame:
     """Run the three stages, storing them under ``name``, and return the final lists."""
-    paths = StagePaths.under(spark, _run_folder(spark, d, name) + "/")
-    return run_pipeline(spark, _targets(spark, d), _keys(spark, d), params, paths, where, geo)
+    run = _run_folder(spark, d, name)
+    return _published_lists(spark, run, lambda paths: run_pipeline(spark, _targets(spark, d), _keys(spark, d), params, paths, where, geo))
+
+
+def _published_lists(spark: SparkSession, run: str, stages) -> DataFrame:
+    """The final lists that ``stages(paths)`` stores, published with the tables of the other stages."""
+    lists = stages(StagePaths.under(spark, f"{run}/"))
+    publish(spark, run, STAGE_TABLES)
+    return lists
 
 
 def _final(spark: SparkSession, d: str) -> DataFrame:
@@ -318,14 +335,15 @@ def merge_parameter_sweep(spark: SparkSession, d: str) -> DataFrame:
 
 def _stage(spark: SparkSession, d: str, name: str, build) -> DataFrame:
     """Store a stage in a new run folder, named by exactly the inputs and code it comes from."""
-    path = table_location(spark, new_run(spark, f"stages/{name}-{_key(spark, d, DEFAULT)}"))
-    write_table(build(), path)
+    run = new_run(spark, f"stages/{name}-{_key(spark, d, DEFAULT)}")
+    path = write_table(build(), table_location(spark, run))
+    publish(spark, run)
     return read_stored(spark, path)
 
 
 def _earlier_stage(spark: SparkSession, d: str, name: str, job) -> DataFrame:
     """The stored table of a stage; ``job`` makes it if there is none for these inputs."""
-    run = latest_run(spark, f"stages/{name}-{_key(spark, d, DEFAULT)}")
+    run = published_run(spark, f"stages/{name}-{_key(spark, d, DEFAULT)}")
     return read_stored(spark, table_location(spark, run)) if run else job(spark, d)
 
 
@@ -354,9 +372,11 @@ def turf_full_run(spark: SparkSession, d: str) -> DataFrame:
 
 def turf_assignments(spark: SparkSession, d: str) -> DataFrame:
     """Each target's first-stage turf and list number next to its merged turf."""
-    paths = StagePaths.under(spark, _run_folder(spark, d, "turf_assignments_run") + "/")
+    run = _run_folder(spark, d, "turf_assignments_run")
+    paths = StagePaths.under(spark, f"{run}/")
     write_table(_cut_stage(_universe(spark, d)), paths.cut)
     write_table(_assignment_stage(read_stored(spark, paths.cut)), paths.assignments)
+    publish(spark, run, STAGE_TABLES[:2])
     return read_stored(spark, paths.assignments).select(*ASSIGNMENT_COLUMNS)
 
 
@@ -380,8 +400,8 @@ def business_turf_run(spark: SparkSession, d: str) -> DataFrame:
     params = TurfParams(min_zoom=8, max_zoom=18, split_at=10, small_below=10,
                         recipient_min=10, recipient_max=20)
     businesses = _targets(spark, d).where(F.col("target_kind") == "business")
-    paths = StagePaths.under(spark, _run_folder(spark, d, "business_turf_run") + "/")
-    lists = run_pipeline(spark, businesses, None, params, paths)
+    run = _run_folder(spark, d, "business_turf_run")
+    lists = _published_lists(spark, run, lambda paths: run_pipeline(spark, businesses, None, params, paths))
     names = distinct_targets(businesses).select("id", F.col("last_name").alias("name"))
     return lists.join(names, "id").select("id", "name", *FINAL_COLUMNS[1:])
 
@@ -392,7 +412,7 @@ def repaired_turf_run(spark: SparkSession, d: str) -> DataFrame:
     repaired = table_location(spark, f"{folder}/repaired_targets")
     write_table(repair_universe(_universe(spark, d), _keys(spark, d), tables.read_geo_areas(spark, d)), repaired)
     universe = read_stored(spark, repaired)
-    lists = run_stages(spark, universe, DEFAULT, StagePaths.under(spark, f"{folder}/"))
+    lists = _published_lists(spark, folder, lambda paths: run_stages(spark, universe, DEFAULT, paths))
     return lists.join(universe.select("id", "place_source"), "id").select(*FINAL_COLUMNS, "place_source")
 
 
@@ -474,6 +494,7 @@ def turf_outlines(spark: SparkSession, d: str) -> DataFrame:
     write_table(sheets.turf_outlines(_final(spark, d)), table_location(spark, f"{folder}/table"))
     outlines = read_stored(spark, table_location(spark, f"{folder}/table"))
     sheets.map_features(outlines).write.text(table_location(spark, f"{folder}/map_layer"))
+    publish(spark, folder, ["table"])
     return outlines
 
 
@@ -582,24 +603,28 @@ def isolated_targets(spark: SparkSession, d: str) -> DataFrame:
 def ingest_targets(spark: SparkSession, d: str) -> DataFrame:
     """Deduplicated export with an ``issue`` flag; clean and quarantine tables stored."""
     flagged = quality.flag_targets(_targets(spark, d))
-    root = table_location(spark, _run_folder(spark, d, "ingest"))
+    run = _run_folder(spark, d, "ingest_targets")
+    root = table_location(spark, run)
     path = f"{root}/targets_flagged"
     write_table(flagged, path)
     stored = read_stored(spark, path)
     write_table(stored.where(F.col("issue").isNull()).drop("issue"), f"{root}/targets_clean")
     write_table(stored.where(F.col("issue").isNotNull()), f"{root}/targets_quarantine")
+    publish(spark, run, ["targets_flagged", "targets_clean", "targets_quarantine"])
     return stored
 
 
 def ingest_person_quadkeys(spark: SparkSession, d: str) -> DataFrame:
     """Deduplicated key rows with ``key_valid``; key and quarantine tables stored."""
     flagged = quality.flag_keys(_keys(spark, d), 14)
-    root = table_location(spark, _run_folder(spark, d, "ingest"))
+    run = _run_folder(spark, d, "ingest_person_quadkeys")
+    root = table_location(spark, run)
     path = f"{root}/person_quadkeys_flagged"
     write_table(flagged, path)
     stored = read_stored(spark, path)
     write_table(stored.where("key_valid").drop("key_valid"), f"{root}/person_quadkeys")
     write_table(stored.where(~F.col("key_valid")), f"{root}/person_quadkeys_quarantine")
+    publish(spark, run, ["person_quadkeys_flagged", "person_quadkeys", "person_quadkeys_quarantine"])
     return stored
 
 
@@ -648,8 +673,9 @@ def returf_with_changes(spark: SparkSession, d: str) -> DataFrame:
         _targets(spark, d), _keys(spark, d), tables.read_additions(spark, d),
         tables.read_removals(spark, d), DEFAULT.max_zoom,
     )
-    paths = StagePaths.under(spark, _run_folder(spark, d, "returf") + "/")
-    return run_pipeline(spark, new_targets, new_keys, DEFAULT, paths).select(*FINAL_COLUMNS)
+    run = _run_folder(spark, d, "returf")
+    lists = _published_lists(spark, run, lambda paths: run_pipeline(spark, new_targets, new_keys, DEFAULT, paths))
+    return lists.select(*FINAL_COLUMNS)
 
 
 def returf_diff(spark: SparkSession, d: str) -> DataFrame:

@@ -5,12 +5,15 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
+import pytest
 from pyspark.sql import functions as F
 
 from doorgrid.functions.geo import is_valid_key
 from doorgrid.operators.quality import key_problems
 from doorgrid.operators.refine import split_oversized
 from doorgrid.plans import jobs
+from doorgrid.plans.pipeline import STAGE_TABLES
+from doorgrid.sources.storage import new_run, publish, published, published_run, table_location, view_name, write_table
 from doorgrid.streaming.feeds import utc_date
 
 
@@ -57,3 +60,33 @@ def test_keys_split_to_their_last_digit(spark):
     final = keys.select("id", F.lit("a").alias("geo"), F.lit("0" * 14).alias("final_turf"))
     pieces = {r["split_turf"] for r in split_oversized(final, keys, 3).collect()}
     assert pieces == {base + "0", base + "1"}
+
+
+@pytest.mark.parametrize("job, name, tables", [
+    (jobs.compute_target_keys, "computed_keys", [""]),
+    (jobs.turf_full_run, "turf_run", STAGE_TABLES),
+    (jobs.ingest_targets, "ingest_targets", ["targets_flagged", "targets_clean", "targets_quarantine"]),
+    (jobs.upsert_target_changes, "targets_current", [""]),
+])
+def test_a_rerun_replaces_what_readers_find(spark, small_dir, job, name, tables):
+    name = jobs.output_name(spark, small_dir, name)
+    before = job(spark, small_dir)
+    rows = before.count()
+    job(spark, small_dir)
+    now = published_run(spark, name)
+    broken = new_run(spark, name)  # a run that stopped halfway
+    write_table(before.limit(1), table_location(spark, f"{broken}/{tables[0]}"))
+    assert published_run(spark, name) == now and before.count() == rows
+    for table in tables:
+        found = published(spark, name, table)
+        assert found.exceptAll(spark.table(view_name(name, table))).isEmpty()
+        assert found.count() == spark.table(view_name(name, table)).count() == found.select("id").distinct().count()
+
+
+def test_only_whole_runs_are_published(spark):
+    run = new_run(spark, "halfway")
+    write_table(spark.range(3), table_location(spark, f"{run}/a"))
+    with pytest.raises(ValueError, match="b"):
+        publish(spark, run, ["a", "b"])
+    with pytest.raises(ValueError, match="nothing published"):
+        published(spark, "halfway")
