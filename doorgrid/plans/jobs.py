@@ -18,7 +18,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doorgrid.operators import changes, cut, planning, quality, reports, sheets
+from doorgrid.operators import changes, cut, planning, quality, recut, reports, sheets
 from doorgrid.operators.capacity import capacity_lists
 from doorgrid.operators.lists import number_turfs as _number_turfs
 from doorgrid.operators.merge import (
@@ -33,6 +33,7 @@ from doorgrid.operators.nearest import nearest_k
 from doorgrid.operators.universe import UNIVERSE_COLUMNS, build_universe as _build_universe
 from doorgrid.operators.repair import repair_universe
 from doorgrid.operators.universe import distinct_targets, full_name, with_quadkey as _with_quadkey
+from doorgrid.functions.dates import utc_month
 from doorgrid.functions.geo import valid_coordinates
 from doorgrid.params import TurfParams
 from doorgrid.plans.pipeline import (
@@ -51,11 +52,13 @@ from doorgrid.sources import tables
 from doorgrid.sources.storage import (
     data_tag,
     fingerprint,
+    is_complete,
     latest_run,
     new_run,
     publish,
     published_run,
     read_stored,
+    stored,
     table_location,
     work_table,
     write_table,
@@ -678,6 +681,52 @@ def returf_with_changes(spark: SparkSession, d: str) -> DataFrame:
     return lists.select(*FINAL_COLUMNS)
 
 
+def returf_changed_areas(spark: SparkSession, d: str) -> DataFrame:
+    """The lists of ``returf_with_changes``, of which only areas with changes are cut again.
+
+    The other areas keep their stored lists. What is written are the lists of changed areas.
+    """
+    before = _final(spark, d)
+    new_targets, new_keys = changes.apply_changes(
+        _targets(spark, d), _keys(spark, d), tables.read_additions(spark, d), tables.read_removals(spark, d), DEFAULT.max_zoom)
+    universe = stored(_build_universe(new_targets, new_keys, DEFAULT.geo, None, DEFAULT.max_zoom))
+    changed = stored(recut.changed_areas(_universe(spark, d), universe))
+    run = _run_folder(spark, d, "returf_changed_areas")
+    again = _published_lists(spark, run, lambda paths: run_stages(spark, recut.in_areas(universe, changed), DEFAULT, paths))
+    return again.select(*FINAL_COLUMNS).unionByName(recut.in_areas(before, changed, "left_anti").select(*FINAL_COLUMNS))
+
+
+def monthly_returf(spark: SparkSession, d: str) -> DataFrame:
+    """Which list every target was on in which months, recut after each month's changes.
+
+    A month's lists are stored once and hold only the areas that changed in it.
+    Months are cut again from the first one on for which more feed rows have arrived
+    than when it was stored.
+    """
+    additions, removals = tables.read_additions(spark, d), tables.read_removals(spark, d)
+    arrivals = stored(additions.select("loaded_at").union(removals.select("loaded_at")).groupBy("loaded_at").agg(F.count("*").alias("n"))
+                      .select(F.col("loaded_at").alias("loaded"), utc_month("loaded_at").alias("month"), "n"))
+    months = arrivals.groupBy("month").agg(F.sum("n").alias("n")).orderBy("month").collect()  # one row a month
+    name = f"monthly_lists-{_key(spark, d, DEFAULT)}"
+    folder = table_location(spark, name)
+    known = [f"{folder}/month={m['month']}/rows={m['n']}" for m in months]
+    done = next((i for i, path in enumerate(known) if not is_complete(spark, path)), len(known))
+    runs = arrivals.join(F.broadcast(spark.createDataFrame([(m["month"], i) for i, m in enumerate(months, 1)], "month date, run int")), "month")
+    states = stored(recut.monthly_states(_targets(spark, d), _keys(spark, d), additions, removals, runs, len(months), DEFAULT.max_zoom))
+    changed = stored(recut.area_months(states, len(months)))
+    if done < len(months):
+        lists = stored(recut.lists_of_runs(states, changed.where(F.col("run") > done), DEFAULT))
+        for run, path in list(enumerate(known, 1))[done:]:
+            write_table(lists.where(F.col("run") == run), path)
+    empty = spark.createDataFrame([], "id long, run int, geo string, final_turf string, final_list_number string")
+    lists = reduce(DataFrame.unionByName, (read_stored(spark, path) for path in known), empty)
+    dates = F.array(*(F.lit(m["month"]) for m in months)) if months else F.array().cast("array<date>")
+    history = recut.list_history(lists, changed).select(
+        "id", F.get(dates, F.col("first") - 1).alias("from_month"), F.get(dates, F.col("last") - 1).alias("to_month"),
+        "geo", "final_turf", "final_list_number")
+    return _store(spark, d, "list_history", history)
+
+
 def returf_diff(spark: SparkSession, d: str) -> DataFrame:
     """Targets added, removed, moved or relabelled by the recut."""
     return changes.list_changes(_final(spark, d), returf_with_changes(spark, d))

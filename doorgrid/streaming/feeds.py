@@ -30,6 +30,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from doorgrid.functions.dates import utc_date
 from doorgrid.functions.geo import quadkey
 from doorgrid.operators import changes
 from doorgrid.operators.cut import assign_turfs
@@ -279,12 +280,6 @@ def _any_batches(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and len(fs.listStatus(p)) > 0
 
 
-def utc_date(time: str) -> F.Column:
-    """The calendar date in UTC, whatever the session's time zone."""
-    days = F.floor(F.unix_micros(time) / 86_400_000_000).cast("int")
-    return F.date_add(F.lit("1970-01-01").cast("date"), days)
-
-
 def stream_additions_per_geo_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """New targets per county and event day, and how many arrived over a day late."""
     folder = stream_folder(spark, "additions_per_day", data_dir)
