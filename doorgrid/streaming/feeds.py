@@ -14,13 +14,13 @@ on arrival order, so late rows and repeated deliveries need no special path.
 
 * A streaming aggregation keeps the running maximum of feed events per id in
   the state store. Each micro-batch emits the ids whose maximum changed.
-* ``foreachBatch`` appends those rows to a log partitioned by batch id,
-  overwriting only that batch's folder, so a replayed batch writes the same
-  files again.
-* Counts that depend on the current table are maintained from the log: for
-  the ids a batch changed, the contribution of their previous winner is
-  subtracted and that of the new winner added, giving a new version of the
-  counts table per batch. Removals therefore lower counts when they arrive.
+* ``foreachBatch`` keeps those rows as a journal, one folder for each batch, and merges
+  them into the stored target table, of which it rewrites only the parts they touch.
+  A replayed batch writes and merges the same rows again, which changes nothing.
+* Counts that depend on the current table are maintained with it: for the ids a
+  batch changed, the contribution of their stored winner is subtracted and that of
+  the new winner added, giving a new version of the counts table per batch.
+  Removals therefore lower counts when they arrive.
 """
 
 from __future__ import annotations
@@ -37,7 +37,8 @@ from doorgrid.operators.cut import assign_turfs
 from doorgrid.operators.lists import number_turfs
 from doorgrid.operators.universe import build_universe, distinct_targets
 from doorgrid.sources import tables
-from doorgrid.sources.storage import data_tag, fingerprint, output_root, read_stored, write_table
+from doorgrid.sources.folded import FoldedTable
+from doorgrid.sources.storage import data_tag, fingerprint, is_complete, output_root, read_stored, write_table
 
 LATE_AFTER = "INTERVAL 24 HOURS"
 
@@ -61,13 +62,6 @@ def _run(writer) -> None:
         raise query.exception()
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS"))
-
-
 # ---------------------------------------------------------------- upserts
 
 def _feed_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,25 +70,21 @@ def _feed_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.change_events(None, adds, rems)
 
 
-def _log_rows(spark: SparkSession, log: str, below: int | None = None) -> DataFrame | None:
-    if not _any_batches(spark, log):
-        return None
-    rows = read_stored(spark, log)
-    if below is not None:
-        rows = rows.where(F.col("batch") < below)
-    return rows.select("id", "ev")
-
-
-def _current(base_events: DataFrame, log_rows: DataFrame | None) -> DataFrame:
-    events = base_events if log_rows is None else base_events.unionByName(log_rows)
-    return changes.latest_events(events)
+def _known_events(spark: SparkSession, data_dir: str, log: str) -> DataFrame:
+    """The exported targets as events, and all feed rows in the journal."""
+    base = changes.change_events(
+        distinct_targets(tables.read_targets(spark, data_dir)),
+        spark.createDataFrame([], tables.SCHEMAS["target_additions"]),
+        spark.createDataFrame([], tables.SCHEMAS["target_removals"]),
+    )
+    return base.unionByName(read_stored(spark, log).select("id", "ev")) if _any_batches(spark, log) else base
 
 
 CountSpec = tuple[str, list]
 
 
-def _maintain(spark: SparkSession, data_dir: str, job: str, counts: list[CountSpec]) -> str:
-    """Run the upsert stream; keep its log and the given count tables current.
+def _maintain(spark: SparkSession, data_dir: str, job: str, counts: list[CountSpec]) -> tuple[str, FoldedTable]:
+    """Run the upsert stream; keep the stored target table and the given count tables current.
 
     ``counts`` lists ``(name, [Column, ...])``: for each, a table of distinct
     current ids per value of the columns (computed from a target row) is
@@ -102,11 +92,8 @@ def _maintain(spark: SparkSession, data_dir: str, job: str, counts: list[CountSp
     """
     folder = stream_folder(spark, job, data_dir)
     log = os.path.join(folder, "log")
-    base = distinct_targets(tables.read_targets(spark, data_dir))
-    base_events = changes.change_events(
-        base, spark.createDataFrame([], tables.SCHEMAS["target_additions"]),
-        spark.createDataFrame([], tables.SCHEMAS["target_removals"]),
-    )
+    table = FoldedTable(spark, f"{job}_{data_tag(spark, data_dir)}", os.path.join(folder, "targets"),
+                        lambda: _known_events(spark, data_dir, log))
 
     def count_rows(latest: DataFrame, cols: list) -> DataFrame:
         rows = changes.current_rows(latest)
@@ -115,30 +102,24 @@ def _maintain(spark: SparkSession, data_dir: str, job: str, counts: list[CountSp
 
     for name, cols in counts:
         start = os.path.join(folder, name, "start")
-        if not _exists(spark, start):
-            write_table(count_rows(changes.latest_events(base_events), cols), start)
+        if not is_complete(spark, start):
+            write_table(count_rows(table.rows(), cols), start)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        part = os.path.join(log, f"batch={batch_id}")
-        write_table(batch.select("id", "ev"), part)
-        touched = batch.select("id").distinct()
-
-        def only_touched(df: DataFrame | None) -> DataFrame | None:
-            return None if df is None else df.join(touched, "id", "left_semi")
-
-        base_touched = only_touched(base_events)
-        before = _current(base_touched, only_touched(_log_rows(spark, log, batch_id)))
-        after = _current(base_touched, only_touched(_log_rows(spark, log, batch_id + 1)))
+        part = write_table(batch.select("id", "ev"), os.path.join(log, f"batch={batch_id}"))
+        events = read_stored(spark, part)  # so that the stream's own work is done once
         for name, cols in counts:
-            prev = _latest_version(spark, os.path.join(folder, name), batch_id)
-            delta = count_rows(after, cols).unionByName(
+            version = os.path.join(folder, name, f"v={batch_id}")
+            if is_complete(spark, version):
+                continue  # a replay: the table may hold this batch by now
+            before = table.touched(events)
+            delta = count_rows(changes.latest_events(before.unionByName(events)), cols).unionByName(
                 count_rows(before, cols).withColumn("n", -F.col("n"))
             )
             keys = [c for c in delta.columns if c != "n"]
-            merged = read_stored(spark, prev).unionByName(delta).groupBy(*keys).agg(
-                F.sum("n").alias("n")
-            ).where(F.col("n") != 0)
-            write_table(merged, os.path.join(folder, name, f"v={batch_id}"))
+            prev = read_stored(spark, _latest_version(spark, os.path.join(folder, name), batch_id))
+            write_table(prev.unionByName(delta).groupBy(*keys).agg(F.sum("n").alias("n")).where(F.col("n") != 0), version)
+        table.merge(events)
 
     stream = _feed_events(spark, data_dir).groupBy("id").agg(F.max("ev").alias("ev"))
     writer = (
@@ -147,7 +128,7 @@ def _maintain(spark: SparkSession, data_dir: str, job: str, counts: list[CountSp
         .foreachBatch(on_batch)
     )
     _run(writer)
-    return folder
+    return folder, table
 
 
 def _latest_version(spark: SparkSession, table: str, below: int | None = None) -> str:
@@ -159,27 +140,17 @@ def _latest_version(spark: SparkSession, table: str, below: int | None = None) -
     if fs.exists(root):
         for status in fs.listStatus(root):
             name = status.getPath().getName()
-            if name.startswith("v=") and _exists(spark, status.getPath().toString()):
+            if name.startswith("v=") and is_complete(spark, status.getPath().toString()):
                 v = int(name[2:])
                 if (below is None or v < below) and (best is None or v > best):
                     best = v
     return os.path.join(table, "start" if best is None else f"v={best}")
 
 
-def current_targets(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
-    """The target table as of the last processed batch: base rows and the log."""
-    base = distinct_targets(tables.read_targets(spark, data_dir))
-    base_events = changes.change_events(
-        base, spark.createDataFrame([], tables.SCHEMAS["target_additions"]),
-        spark.createDataFrame([], tables.SCHEMAS["target_removals"]),
-    )
-    return changes.current_rows(_current(base_events, _log_rows(spark, os.path.join(folder, "log"))))
-
-
 def stream_upsert_target_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply both feeds to the target table as they arrive."""
-    folder = _maintain(spark, data_dir, "upsert_targets", [])
-    return current_targets(spark, data_dir, folder)
+    """Apply both feeds to the stored target table as they arrive."""
+    _, table = _maintain(spark, data_dir, "upsert_targets", [])
+    return changes.current_rows(table.rows())
 
 
 def _geo_tile() -> list:
@@ -188,7 +159,7 @@ def _geo_tile() -> list:
 
 def stream_tile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zoom-14 tile counts per county of the live target table."""
-    folder = _maintain(spark, data_dir, "tile_counts", [("counts", _geo_tile())])
+    folder, _ = _maintain(spark, data_dir, "tile_counts", [("counts", _geo_tile())])
     counts = read_stored(spark, _latest_version(spark, os.path.join(folder, "counts")))
     return counts.where(F.col("k0").isNotNull() & F.col("k1").isNotNull()).select(
         F.col("k0").alias("geo"), F.col("k1").alias("tile"), F.col("n").cast("long").alias("n")
@@ -197,7 +168,7 @@ def stream_tile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_active_targets_per_geo(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live number of targets per county (NULL county included)."""
-    folder = _maintain(spark, data_dir, "active_targets", [("counts", [F.col("county_code")])])
+    folder, _ = _maintain(spark, data_dir, "active_targets", [("counts", [F.col("county_code")])])
     counts = read_stored(spark, _latest_version(spark, os.path.join(folder, "counts")))
     return counts.select(F.col("k0").alias("county_code"), F.col("n").cast("long").alias("active"))
 
@@ -233,7 +204,7 @@ def stream_assign_new_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     # snapshot folder.
     inputs = [tables.table_path(data_dir, n) for n in ("targets", "person_quadkeys")]
     turfs_path = os.path.join(folder, f"current_turfs-{fingerprint(spark, inputs)}")
-    if not _exists(spark, turfs_path):
+    if not is_complete(spark, turfs_path):
         u = build_universe(tables.read_targets(spark, data_dir),
                            tables.read_person_quadkeys(spark, data_dir))
         numbers = number_turfs(assign_turfs(u)).where(
