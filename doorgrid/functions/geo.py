@@ -68,10 +68,14 @@ def quadkey(lat: Column | str, lon: Column | str, zoom: int) -> Column:
     top = int(n) - 1
     x = F.when(x_raw < 0, 0).when(x_raw > top, top).otherwise(x_raw)
     y = F.when(y_raw < 0, 0).when(y_raw > top, top).otherwise(y_raw)
+    return F.when(valid_coordinates(lat, lon), tile_key(x, y, F.lit(zoom)))
+
+
+def tile_key(x: Column, y: Column, zoom: Column) -> Column:
+    """Key of the tile in column ``x`` and row ``y`` of the map at ``zoom``."""
     x4 = F.conv(F.bin(x), 4, 10).cast("long")
     y4 = F.conv(F.bin(y), 4, 10).cast("long")
-    digits = F.lpad(F.conv((x4 + 2 * y4).cast("string"), 10, 4), zoom, "0")
-    return F.when(valid_coordinates(lat, lon), digits)
+    return F.lpad(F.conv((x4 + 2 * y4).cast("string"), 10, 4), zoom, F.lit("0"))
 
 
 def is_valid_key(key: Column | str, min_length: int) -> Column:

@@ -19,8 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorgrid.operators import changes, cut, planning, quality, recut, reports, sheets
+from doorgrid.operators.best_cut import best_range_cut
+from doorgrid.operators.buildings import building_lists as _building_lists
 from doorgrid.operators.capacity import capacity_lists
-from doorgrid.operators.lists import number_turfs as _number_turfs
+from doorgrid.operators.connected import connected_groups
+from doorgrid.operators.coverage import covering_order, doors_in_reach
+from doorgrid.operators.lists import attach_numbers, number_turfs as _number_turfs
 from doorgrid.operators.merge import (
     iterated_merge,
     merge_small_turfs as _merge_small_turfs,
@@ -31,6 +35,7 @@ from doorgrid.operators.merge import (
 )
 from doorgrid.operators.nearest import nearest_k
 from doorgrid.operators.universe import UNIVERSE_COLUMNS, build_universe as _build_universe
+from doorgrid.operators.renumber import keep_numbers
 from doorgrid.operators.repair import repair_universe
 from doorgrid.operators.universe import distinct_targets, full_name, with_quadkey as _with_quadkey
 from doorgrid.functions.dates import utc_month
@@ -419,6 +424,27 @@ def repaired_turf_run(spark: SparkSession, d: str) -> DataFrame:
     return lists.join(universe.select("id", "place_source"), "id").select(*FINAL_COLUMNS, "place_source")
 
 
+def best_range_turf_run(spark: SparkSession, d: str) -> DataFrame:
+    """Turfs of the cut into tiles that comes closest to 10 to 20 targets, by key from the coordinates."""
+    universe = stored(_build_universe(_targets(spark, d), None, DEFAULT.geo, None, 18, ("name", "address", "lat", "lon")))
+    found = stored(best_range_cut(universe, 10, 20, 8, 18))
+    numbers = _number_turfs(found.where("turf is not null"), "turf", 18)
+    lists = attach_numbers(found, numbers, "turf", "turf_size", "list_number")
+    columns = ["id", "name", "address", "geo", "quadkey", F.col("zoom").cast("int").alias("zoom"), "turf", "turf_size", "list_number"]
+    return _store(spark, d, "best_range_lists", lists.select(*columns))
+
+
+def connected_turf_run(spark: SparkSession, d: str) -> DataFrame:
+    """The full run, but an undersized turf joins a touching one as a whole."""
+    first = _assigned(spark, d)
+    numbers = stored(_number_turfs(first))
+    sizes = numbers.where("geo is not null and turf is not null").select("geo", "turf", F.col("turf_size").alias("n"))
+    groups = connected_groups(sizes, DEFAULT.small_below, DEFAULT.recipient_max, DEFAULT.min_zoom)
+    merged = attach_numbers(first, numbers, "turf", "_size", "list_number").join(groups, ["geo", "turf"], "left")
+    merged = merged.withColumn("final_turf", F.coalesce("final_turf", "turf")).select(*ASSIGNMENT_COLUMNS)
+    return _store(spark, d, "connected_lists", _final_stage(stored(merged))).select(*FINAL_COLUMNS)
+
+
 def export_lists_by_geo(spark: SparkSession, d: str) -> DataFrame:
     """Final lists stored as one folder per area; a rerun replaces those folders."""
     listed = _final(spark, d).where(F.col("final_list_number").isNotNull())
@@ -526,6 +552,29 @@ def nearest_doors(spark: SparkSession, d: str) -> DataFrame:
     )
 
 
+def covering_launch_points(spark: SparkSession, d: str) -> DataFrame:
+    """Launch points in the order in which each next one reaches the most doors not yet reached."""
+    assigned = _assigned(spark, d)
+    points = stored(planning.launch_points(assigned))
+    reach = planning.nearest_doors(points, _doors(assigned), WALK_LIST_DOORS).join(points.select("geo", "tile", "rank"), ["geo", "tile"])
+    plan = covering_order(reach).join(points.select("geo", "tile", "lat", "lon"), ["geo", "tile"])
+    return _store(spark, d, "launch_plan", plan.select("geo", "tile", "pick", "new_doors", "reached", "lat", "lon"))
+
+
+def staging_reach(spark: SparkSession, d: str) -> DataFrame:
+    """Doors within a kilometre of each staging location, and those that no other location reaches."""
+    places = tables.read_staging_locations(spark, d)
+    points = places.select(F.col("location_id").alias("place"), F.col("latitude").alias("lat"), F.col("longitude").alias("lon"))
+    reach = doors_in_reach(points, _placed(spark, d), 1000)
+    return places.join(reach, places["location_id"] == reach["place"]).select("location_id", "county_code", "name", "doors", "only_here")
+
+
+def building_lists(spark: SparkSession, d: str) -> DataFrame:
+    """Large apartment buildings in lists of up to 20 targets, by unit."""
+    universe = _universe(spark, d, columns=("lat", "lon", "address"))
+    return _store(spark, d, "building_lists", _building_lists(universe, 20, 20))
+
+
 def approx_nearest_doors(spark: SparkSession, d: str) -> DataFrame:
     """Door lists for all launch points within the stated error.
 
@@ -727,6 +776,12 @@ def monthly_returf(spark: SparkSession, d: str) -> DataFrame:
     return _store(spark, d, "list_history", history)
 
 
+def returf_keep_numbers(spark: SparkSession, d: str) -> DataFrame:
+    """The recut lists, numbered so that a list which continues an old one keeps its number."""
+    lists = keep_numbers(_final(spark, d), returf_with_changes(spark, d), DEFAULT.max_zoom)
+    return _store(spark, d, "returf_numbers", lists)
+
+
 def returf_diff(spark: SparkSession, d: str) -> DataFrame:
     """Targets added, removed, moved or relabelled by the recut."""
     return changes.list_changes(_final(spark, d), returf_with_changes(spark, d))

@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from doorgrid.functions.dates import utc_date
 from doorgrid.functions.geo import quadkey
 from doorgrid.operators import changes
+from doorgrid.operators.alerts import split_alerts
 from doorgrid.operators.cut import assign_turfs
 from doorgrid.operators.lists import number_turfs
 from doorgrid.operators.universe import build_universe, distinct_targets
@@ -173,6 +174,20 @@ def stream_active_targets_per_geo(spark: SparkSession, data_dir: str) -> DataFra
     return counts.select(F.col("k0").alias("county_code"), F.col("n").cast("long").alias("active"))
 
 
+def stream_split_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When the feeds made map tiles dense enough to be split, or no longer so.
+
+    The stream adds every feed row to a journal exactly once. Alerts follow
+    from the times at which rows were loaded, so it doesn't matter how they came in
+    batches, or in which order.
+    """
+    folder = stream_folder(spark, "split_alerts", data_dir)
+    journal = os.path.join(folder, "journal")
+    _run(_feed_events(spark, data_dir).writeStream.format("parquet").outputMode("append")
+         .option("checkpointLocation", os.path.join(folder, "_checkpoint")).option("path", journal))
+    return split_alerts(_known_events(spark, data_dir, journal))
+
+
 # ---------------------------------------------------------------- per-event jobs
 
 def _new_additions(spark: SparkSession, data_dir: str) -> DataFrame:
