@@ -18,7 +18,7 @@ import pyarrow as pa
 from doorgrid.llm.batches import Prefixes, ragged, text_slices
 
 #: Slots of the lookup table, as a power of two, and chunks after which a task starts over, to bound its memory.
-_SLOT_BITS = 21
+_SLOT_BITS = 22
 _REMEMBERED = 3_000_000
 #: New chunks that the tokenizer gets as one string.
 _TOGETHER = 500
@@ -47,7 +47,7 @@ class ByteLevelIds:
         self._forget()
 
     def _forget(self) -> None:
-        self.keys, self.places = np.zeros(1 << _SLOT_BITS, np.uint64), np.zeros(1 << _SLOT_BITS, np.int64)
+        self.keys, self.places = np.zeros(1 << _SLOT_BITS, np.uint64), np.zeros(1 << _SLOT_BITS, np.int32)
         self.ids, self.starts = np.zeros(0, np.uint16), np.zeros(1, np.int64)
 
     def _encode(self, strings: list[str]) -> list[list[int]]:

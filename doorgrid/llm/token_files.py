@@ -10,7 +10,7 @@ coder, in its form with one number as state (rANS), which codes in reverse and
 decodes forwards.
 
 Blocks don't depend on each other, so all blocks of a file part are coded
-together: one step of the coder is a few numpy calls for a thousand blocks.
+together: one step of the coder is a few numpy calls for thousands of blocks.
 """
 
 from __future__ import annotations
@@ -29,8 +29,9 @@ from doorgrid.llm.byte_level import ByteLevelIds
 
 BLOCK = 2048
 #: Ids whose blocks are coded together, and then make one row of a file.
-PART_IDS = 2_000_000
-_SLOTS = 1 << 11
+PART_IDS = 4_000_000
+#: Contexts that a block's model tells apart. More would predict little better, but leave the processor's cache.
+_SLOTS = 1 << 9
 _BITS = 12
 _ONE = 1 << _BITS
 #: The state of a coder stays below 2**63; below this bound it takes in 32 more bits.
@@ -208,7 +209,7 @@ def _codes(vocabulary: str) -> ByteLevelIds:
 
 def _file_rows(vocabulary, end: int):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes, part, number = _codes(vocabulary.value), TaskContext.get().partitionId(), 0
+        codes, part, earlier = _codes(vocabulary.value), TaskContext.get().partitionId(), 0
         docs, lengths, held = [], [], []
 
         def row() -> pa.RecordBatch:
@@ -218,8 +219,8 @@ def _file_rows(vocabulary, end: int):
             blocks = blocks.reshape(-1, BLOCK)
             coded = encode_blocks(blocks)
             sums = [zlib.crc32(b.tobytes()) for b in blocks]
-            columns = [[part], [number], [len(ids)], [pa.concat_arrays(docs)], [np.concatenate(lengths)], [list(map(len, coded))], [sums], [b"".join(coded)]]
-            return pa.RecordBatch.from_arrays([_one(c[0]) for c in columns], ["part", "number", "n_ids", "doc_ids", "lengths", "sizes", "sums", "coded"])
+            columns = [[part], [earlier], [len(ids)], [pa.concat_arrays(docs)], [np.concatenate(lengths)], [list(map(len, coded))], [sums], [b"".join(coded)]]
+            return pa.RecordBatch.from_arrays([_one(c[0]) for c in columns], ["part", "earlier", "n_ids", "doc_ids", "lengths", "sizes", "sums", "coded"])
 
         for batch in batches:
             for first, ids, before in codes(batch.column("text")):
@@ -231,7 +232,8 @@ def _file_rows(vocabulary, end: int):
                 held.append(out)
                 if sum(map(len, held)) >= PART_IDS:
                     yield row()
-                    docs, lengths, held, number = [], [], [], number + 1
+                    earlier += sum(map(len, held))
+                    docs, lengths, held = [], [], []
         if held:
             yield row()
 
@@ -252,12 +254,13 @@ def write_token_files(documents: DataFrame, folder: str, vocabulary: str, end: i
     ``vocabulary`` is the content of a tokenizers file with at most 65,536 ids.
     Documents stand in ascending order of ``doc_id``, a null one first. A null
     text counts as empty. Files are Parquet; each row holds whole documents,
-    their lengths, and coded blocks with sizes and checksums.
+    their lengths, the number of ids ``earlier`` in the file, and coded blocks
+    with sizes and checksums.
     """
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary)  # one file of a few MB
     kind = documents.schema["doc_id"].dataType.simpleString()
     ordered = documents.select("doc_id", F.col("text").cast("string").alias("text")).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    schema = f"part long, number long, n_ids long, doc_ids array<{kind}>, lengths array<long>, sizes array<long>, sums array<long>, coded binary"
+    schema = f"part long, earlier long, n_ids long, doc_ids array<{kind}>, lengths array<long>, sizes array<long>, sums array<long>, coded binary"
     ordered.mapInArrow(_file_rows(shared, end), schema).write.parquet(folder)
 
 
@@ -269,14 +272,14 @@ def _read_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ends = np.cumsum(sizes)
             blocks = decode_blocks([bytes(coded[a:b]) for a, b in zip(ends - sizes, ends)])
             if [zlib.crc32(b.tobytes()) for b in blocks] != row["sums"].values.to_pylist():
-                raise ValueError(f"damaged block in part {row['part']}, row {row['number']}")
+                raise ValueError(f"damaged block in part {row['part']}, after {row['earlier']} ids")
             ids = blocks.ravel()[: row["n_ids"].as_py()]
             ends = np.cumsum(row["lengths"].values.to_numpy())
             bounds = np.concatenate([[0], ends])
             for a in range(0, len(ends), 2000):
                 some = bounds[a : a + 2001]
                 lists = pa.ListArray.from_arrays((some - some[0]).astype(np.int32), ids[some[0] : some[-1]].astype(np.int32))
-                yield pa.RecordBatch.from_arrays([row["doc_ids"].values.slice(a, len(some) - 1), pa.array(some[:-1] + row["before"].as_py()), lists], ["doc_id", "start", "ids"])
+                yield pa.RecordBatch.from_arrays([row["doc_ids"].values.slice(a, len(some) - 1), pa.array(some[:-1] + row["first"].as_py() + row["earlier"].as_py()), lists], ["doc_id", "start", "ids"])
 
 
 def read_token_files(spark: SparkSession, folder: str, then: Callable | None = None, columns: str = "ids array<int>") -> DataFrame:
@@ -288,9 +291,7 @@ def read_token_files(spark: SparkSession, folder: str, then: Callable | None = N
     rows = spark.read.parquet(folder)
     kind = rows.schema["doc_ids"].dataType.elementType.simpleString()
     parts = rows.groupBy("part").agg(F.sum("n_ids").alias("n"))
-    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # a row for each file
-    parts = parts.select("part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("first"))
-    inside = Window.partitionBy("part").orderBy("number").rowsBetween(Window.unboundedPreceding, -1)
-    starts = rows.select("part", "number", F.coalesce(F.sum("n_ids").over(inside), F.lit(0)).alias("inside")).join(parts, "part")
-    rows = rows.join(F.broadcast(starts.select("part", "number", (F.col("first") + F.col("inside")).alias("before"))), ["part", "number"])
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # a row for each file
+    parts = parts.select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first"))
+    rows = rows.join(F.broadcast(parts), "part")
     return rows.mapInArrow(lambda batches: then(_read_rows(batches)) if then else _read_rows(batches), f"doc_id {kind}, start long, {columns}")
