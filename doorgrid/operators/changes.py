@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from doorgrid.functions.geo import quadkey
-from doorgrid.operators.universe import distinct_targets, usable_keys
+from doorgrid.operators.universe import usable_keys
 from doorgrid.sources.tables import TARGET_COLUMNS
 
 # Priority of an event kind when two events of one id share a timestamp.
@@ -100,14 +100,14 @@ def apply_changes(targets: DataFrame, keys: DataFrame, additions: DataFrame,
 
     Removals go first, then every added id replaces or adds its latest row, so
     an id both removed and added stays. Added ids are keyed from their own
-    coordinates; the others keep their geocoder key.
+    coordinates; the others keep their geocoder key. Copies of exported rows
+    stay; ``build_universe`` removes them with its only shuffle of targets.
     """
     added = latest_additions(additions)
     added_ids = added.select("id")
     removed_ids = removals.select("id").distinct()
     kept = (
-        distinct_targets(targets)
-        .select(*TARGET_COLUMNS)
+        targets.select(*TARGET_COLUMNS)
         .join(removed_ids, "id", "left_anti")
         .join(added_ids, "id", "left_anti")
     )

@@ -2,26 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doorgrid.functions.geo import haversine_m, haversine_mm, quadkey, tile_center, valid_coordinates
+from doorgrid.functions.geo import quadkey, tile_center
+from doorgrid.operators.nearest import nearest_k
+from doorgrid.sources.storage import stored
 
-MAX_AREAS = 10_000
-REGION_RADIUS_M = 100_000.0
-
-
-def area_centres(areas: DataFrame) -> Column:
-    """The centres of all areas as one constant array of ``code, lat, lon``.
-
-    Refuses more than ``MAX_AREAS``, since every task holds the array.
-    """
-    rows = areas.select("county_code", "center_latitude", "center_longitude").limit(MAX_AREAS + 1).collect()
-    if len(rows) > MAX_AREAS:
-        raise ValueError(f"more than {MAX_AREAS} areas")
-    return F.array(*[
-        F.struct(F.lit(code).alias("code"), F.lit(lat).alias("lat"), F.lit(lon).alias("lon")) for code, lat, lon in rows
-    ])
+REGION_RADIUS_MM = 100_000_000
 
 
 def repair_universe(universe: DataFrame, keys: DataFrame, areas: DataFrame, max_zoom: int = 14) -> DataFrame:
@@ -33,26 +21,23 @@ def repair_universe(universe: DataFrame, keys: DataFrame, areas: DataFrame, max_
     NULL ('none'). A missing key comes from the place, a missing area is the
     one with the nearest centre. A key or area that a target has never changes.
     """
-    centres = area_centres(areas)
     trimmed = F.regexp_replace("quadkey", r"(?U)^\s+|\s+\z", "")
     whole = keys.select("id", trimmed.alias("_whole")).where(
         F.col("_whole").rlike(rf"^[0-3]{{{max_zoom},}}\z")).dropDuplicates(["id"])
     key_lat, key_lon = tile_center("_whole")
-
-    def place(lat: Column, lon: Column, source: str) -> Column:
-        near = F.exists(centres, lambda c: haversine_m(lat, lon, c["lat"], c["lon"]) <= REGION_RADIUS_M)
-        return F.when(valid_coordinates(lat, lon) & near, F.struct(lat.alias("lat"), lon.alias("lon"), F.lit(source).alias("source")))
-
-    lat, lon, nowhere = F.col("lat"), F.col("lon"), F.lit(None).cast("double")
-    found = F.coalesce(
-        place(lat, lon, "stored"), place(lon, lat, "swapped"), place(key_lat, key_lon, "key"),
-        F.struct(nowhere.alias("lat"), nowhere.alias("lon"), F.lit("none").alias("source")),
-    )
-    placed = universe.join(whole, "id", "left").withColumn("_place", found).drop("_whole").withColumns(
-        {"lat": F.col("_place.lat"), "lon": F.col("_place.lon"), "place_source": F.col("_place.source")}).drop("_place")
-    nearest = F.array_min(F.transform(centres, lambda c: F.struct(
-        haversine_mm("lat", "lon", c["lat"], c["lon"]).alias("mm"), c["code"].alias("code"))))["code"]
+    known = stored(universe.join(whole, "id", "left"))
+
+    # Every place that a target may have, in order of preference, goes to the nearest centre once.
+    options = F.posexplode(F.array(*(F.struct(lat.alias("lat"), lon.alias("lon"), F.lit(source).alias("source")) for lat, lon, source in (
+        (F.col("lat"), F.col("lon"), "stored"), (F.col("lon"), F.col("lat"), "swapped"), (key_lat, key_lon, "key")))))
+    tried = known.select("id", options.alias("choice", "place"))
+    queries = tried.select(F.lit("").alias("geo"), F.struct("id", "choice").alias("qid"), "place.lat", "place.lon")
+    centres = areas.select(F.lit("").alias("geo"), F.col("county_code").alias("cid"), F.col("center_latitude").alias("lat"), F.col("center_longitude").alias("lon"))
+    near = nearest_k(queries, centres, 1).where(F.col("dist_mm") <= REGION_RADIUS_MM).select("qid.id", "qid.choice", "cid")
+    first = tried.join(near, ["id", "choice"]).groupBy("id").agg(F.min_by(F.struct("place", "cid"), "choice").alias("found"))
+    placed = known.drop("_whole").join(first, "id", "left").withColumns({
+        "lat": F.col("found.place.lat"), "lon": F.col("found.place.lon"), "place_source": F.coalesce("found.place.source", F.lit("none"))})
     return placed.withColumns({
         "quadkey": F.coalesce("quadkey", quadkey("lat", "lon", max_zoom)),
-        "geo": F.coalesce("geo", F.when(F.col("lat").isNotNull(), nearest)),
-    })
+        "geo": F.coalesce("geo", "found.cid"),
+    }).drop("found")
