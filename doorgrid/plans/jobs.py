@@ -22,6 +22,7 @@ from doorgrid.operators import changes, cut, planning, quality, recut, reports,
 from doorgrid.operators.best_cut import best_range_cut
 from doorgrid.operators.buildings import building_lists as _building_lists
 from doorgrid.operators.capacity import capacity_lists
+from doorgrid.operators.compact import compact_turfs
 from doorgrid.operators.connected import connected_groups
 from doorgrid.operators.coverage import covering_order, doors_in_reach
 from doorgrid.operators.lists import attach_numbers, number_turfs as _number_turfs
@@ -39,7 +40,7 @@ from doorgrid.operators.renumber import keep_numbers
 from doorgrid.operators.repair import repair_universe
 from doorgrid.operators.universe import distinct_targets, full_name, with_quadkey as _with_quadkey
 from doorgrid.functions.dates import utc_month
-from doorgrid.functions.geo import valid_coordinates
+from doorgrid.functions.geo import haversine_m, valid_coordinates
 from doorgrid.params import TurfParams
 from doorgrid.plans.pipeline import (
     ASSIGNMENT_COLUMNS,
@@ -434,6 +435,13 @@ def best_range_turf_run(spark: SparkSession, d: str) -> DataFrame:
     return _store(spark, d, "best_range_lists", lists.select(*columns))
 
 
+def compact_turf_run(spark: SparkSession, d: str) -> DataFrame:
+    """Compact turfs of equal size, of the targets within 100 km of their county's centre."""
+    centres = tables.read_geo_areas(spark, d).select(F.col("county_code").alias("geo"), "center_latitude", "center_longitude")
+    doors = _doors(_placed(spark, d)).join(centres, "geo").where(haversine_m("lat", "lon", "center_latitude", "center_longitude") <= 100_000)
+    return _store(spark, d, "compact_turfs", compact_turfs(stored(doors.select("id", "geo", "lat", "lon")), 20))
+
+
 def connected_turf_run(spark: SparkSession, d: str) -> DataFrame:
     """The full run, but an undersized turf joins a touching one as a whole."""
     first = _assigned(spark, d)
