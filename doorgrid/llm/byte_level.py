@@ -1,9 +1,10 @@
 """Token ids of texts under a byte-level vocabulary, found chunk by chunk.
 
 No token of such a vocabulary spans the place between a character and the white
-space after it, so texts are cut there. Most chunks of a corpus, a space and
-the word after it, occur again and again; the tokenizer sees a new one once,
-and after that its ids are looked up by the chunk's 64-bit hash.
+space after it, or between a letter and a punctuation mark, so texts are cut
+before white space and before the mark that ends a word. Most chunks of a
+corpus, a space and the word after it, occur again and again; the tokenizer sees
+a new one once, and after that its ids are looked up by the chunk's 64-bit hash.
 """
 
 from __future__ import annotations
@@ -18,11 +19,15 @@ import pyarrow as pa
 from doorgrid.llm.batches import Prefixes, ragged, text_slices
 
 #: Slots of the lookup table, as a power of two, and chunks after which a task starts over, to bound its memory.
-_SLOT_BITS = 22
+_SLOT_BITS = 23
 _REMEMBERED = 3_000_000
 #: New chunks that the tokenizer gets as one string.
 _TOGETHER = 500
 
+_IS_LETTER, _IS_MARK = np.zeros(256, bool), np.zeros(256, bool)
+_IS_LETTER[[*range(65, 91), *range(97, 123)]] = True
+_IS_MARK[[*range(33, 48), *range(58, 65), *range(91, 97), *range(123, 127)]] = True
+
 
 def _solid(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Whether the character before each place is surely not white space.
@@ -89,6 +94,8 @@ class ByteLevelIds:
             cuts = np.flatnonzero(spaces[1:] & ~spaces[:-1]) + 1
             begins = np.zeros(len(data) + 1, bool)
             begins[cuts[_solid(data, cuts)]] = True
+            marks = cuts[cuts > 1] - 1
+            begins[marks[_IS_MARK[data[marks]] & _IS_LETTER[data[marks - 1]]]] = True
             begins[bounds] = True
             edges = np.flatnonzero(begins)
             starts, ends = edges[:-1], edges[1:]

@@ -36,8 +36,8 @@ _BITS = 12
 _ONE = 1 << _BITS
 #: The state of a coder stays below 2**63; below this bound it takes in 32 more bits.
 _LOWEST = 1 << 31
-#: Steps after which the chances follow the counts.
-_REFRESH = 32
+#: Steps before which the chances are brought in line with the counts: soon at first, when each id tells most.
+_REFRESH = {8, 16, 32, 64, 128, *range(256, BLOCK, 256)}
 #: What the chances of magnitudes are multiples of, so that a small table tells the magnitude that a state stands for.
 _UNIT = 16
 
@@ -84,7 +84,7 @@ class _Model:
         self.steps = 0
 
     def predict(self) -> None:
-        if self.steps % _REFRESH == 0 and self.steps:
+        if self.steps in _REFRESH:
             self.hits.refresh()
             self.kinds.refresh()
         self.steps += 1
@@ -172,7 +172,7 @@ def decode_blocks(coded: list[bytes], length: int = BLOCK) -> np.ndarray:
 
     for t in range(length):
         model.predict()
-        if t % _REFRESH == 0:
+        if t == 0 or t in _REFRESH:
             shares = np.diff(model.kinds.low, axis=1).ravel() // _UNIT
             table = np.repeat(np.tile(np.arange(_KINDS, dtype=np.uint8), n), shares)
         hits, kinds, context = model.hits, model.kinds, model.context
