@@ -22,7 +22,9 @@ from doorgrid.llm.batches import text_slices, word_counts
 from doorgrid.llm.scratch import stored
 
 MOST_REPEATS = 3
-SHARDS, BLOCKS_PER_SHARD = 64, 1000
+BLOCKS_PER_SHARD = 1000
+#: There are so many shards that each gets about SHARD_WORDS words, some 250 MB, and never fewer than LEAST_SHARDS.
+SHARD_WORDS, LEAST_SHARDS = 40_000_000, 64
 #: Documents that are put in order together.
 BUCKET_ROWS = 50_000
 
@@ -71,7 +73,15 @@ def _sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def mix_sources(documents: DataFrame, weigh: Callable[[list], dict] = cyclic_weights, shards: int = SHARDS, seed: int = 17) -> DataFrame:
+def _shard_of(block: str, shards: int) -> str:
+    """SQL for the last of the ascending ``edges`` that is not above ``block``, found by halving the step."""
+    steps = ", ".join(str(1 << k) for k in reversed(range(shards.bit_length())))
+    return f"aggregate(array({steps}), 0, (at, step) -> if(coalesce(get(edges, at + step) <= {block}, false), at + step, at))"
+
+
+def mix_sources(
+    documents: DataFrame, weigh: Callable[[list], dict] = cyclic_weights, shard_words: int = SHARD_WORDS, least_shards: int = LEAST_SHARDS, seed: int = 17
+) -> DataFrame:
     """What the mix takes of each document.
 
     Returns for each row of ``documents(doc_id, text, source)``: ``doc_id,
@@ -82,7 +92,8 @@ def mix_sources(documents: DataFrame, weigh: Callable[[list], dict] = cyclic_wei
     without words have no draws. A null source is a source too. Repeated rows
     are documents of their own. Equal input and seed give an equal mix.
 
-    The plan holds a row for each source: mixes are made of named sources.
+    The plan holds a row for each source, with a number for each shard: mixes
+    are made of named sources.
     """
     spark = documents.sparkSession
     kind = documents.schema["doc_id"].dataType.simpleString()
@@ -93,6 +104,7 @@ def mix_sources(documents: DataFrame, weigh: Callable[[list], dict] = cyclic_wei
     found.sort(key=lambda r: (r["source"] is None, r["source"] or ""))
     total = {r["source"]: r["size"] for r in found}
     goal = targets(total, weigh(list(total)))
+    shards = max(least_shards, -(-sum(total.values()) // shard_words))
     passes = np.array([goal[r["source"]] / max(1, r["size"]) for r in found])
     draws = np.ceil(passes * [r["rows"] for r in found]).astype(np.int64)
     block = max(1, -(-int(draws.sum()) // (shards * BLOCKS_PER_SHARD)))
@@ -118,7 +130,7 @@ def mix_sources(documents: DataFrame, weigh: Callable[[list], dict] = cyclic_wei
     draw = f"""transform(sequence(0, {MOST_REPEATS}), k -> struct(
         k, cast(least(size, greatest(0, {whole})) as long) as words,
         cast(floor((k * source_rows + n + rows_before) / {block}) as long) as block))"""
-    shard = "cast(size(filter(edges, e -> e <= d.block % edges[size(edges) - 1])) - 1 as int)"
+    shard = _shard_of("d.block % edges[size(edges) - 1]", shards)
     dealt = f"transform(filter({draw}, d -> d.words > 0), d -> struct({shard} as shard, xxhash64(doc_id, d.k, {seed}) as place, d.words as words))"
     return rows.select("doc_id", "source", "size", "source_size", "target", F.expr(dealt).alias("draws"))
 

@@ -111,6 +111,12 @@ def test_mix_meets_targets(documents, rows):
     assert mixed_documents(documents).columns == documents.columns
 
 
+def test_shards_grow_in_number_and_not_in_size(spark):
+    documents = spark.range(300).selectExpr("id as doc_id", "'a b c d e f g h i j' as text", "'one' as source")
+    draws = mix_sources(documents, shard_words=100, least_shards=4).selectExpr("explode(draws) as draw").groupBy("draw.shard").count().collect()
+    assert sorted(map(tuple, draws)) == [(shard, 10) for shard in range(30)]
+
+
 def test_shares_and_splitting_tree():
     assert cyclic_weights([None, "b", "a", "Z"]) == {"Z": 5, "a": 2, "b": 1, None: 5}
     assert targets({"a": 10, "b": 1000, "c": 90}, {"a": 5, "b": 1, "c": 1}) == {"a": 30.0, "c": 270.0, "b": 800.0}
