@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from doorgrid.functions.geo import haversine_mm, valid_coordinates
-from doorgrid.operators.nearest import nearest_k
+from doorgrid.operators.nearest import _within, nearest_k
 
 
 def brute_force(queries, candidates, k, exclude_self=False, cand_cols=()):
@@ -110,3 +110,11 @@ def test_top_k_windows_limit_before_the_shuffle(spark):
     q = spark.createDataFrame(rows, "geo string, qid long, lat double, lon double")
     plan = nearest_k(q, c, 3)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_lonely_query_does_not_visit_a_whole_dense_place(spark):
+    """Forty full boxes begin within the bound, but only those next to the query can hold its nearest candidate."""
+    box = "node long, n long, key long, x0 double, x1 double, y0 double, y1 double, z0 double, z1 double"
+    boxes = [(i, 32, i, 1000.0 + 10 * i, 1010.0 + 10 * i, 0.0, 10.0, 0.0, 10.0) for i in range(40)]
+    q = spark.createDataFrame([(0.0, 0.0, 0.0, 9e6, boxes)], f"q_x double, q_y double, q_z double, bound double, boxes array<struct<{box.replace(' long', ':long').replace(' double', ':double')}>>")
+    assert [r.node for r in _within(2)(q).orderBy("node").collect()] == [0, 1]
