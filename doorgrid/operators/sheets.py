@@ -2,25 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from doorgrid.functions.geo import haversine_mm, tile_center, valid_coordinates
+from doorgrid.functions.geo import EARTH_RADIUS_M, haversine_mm, tile_center, valid_coordinates
 
 TURF = ["geo", "final_turf"]
+#: Places of a turf that a walk looks through together.
+BLOCK_PLACES = 256
 
 
 def _listed(final: DataFrame) -> DataFrame:
     return final.where(F.col("geo").isNotNull() & F.col("final_turf").isNotNull())
 
 
-def _with(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once, however often ``body`` uses it."""
-    return F.transform(F.array(value), body)[0]
-
-
 def door_text(address: str) -> Column:
     """An address as compared between neighbours: lower case, single spaces, no note in brackets.
 
@@ -48,27 +47,58 @@ def households(final: DataFrame) -> DataFrame:
     )
 
 
-def _nearest_next(places: str, lat: Column, lon: Column) -> Column:
-    """Visits ``places`` from a start, always the nearest one left, then the smaller ``first_id``.
+def visiting_order(lat: np.ndarray, lon: np.ndarray, ids: np.ndarray, start: tuple[float, float]) -> np.ndarray:
+    """Places in the order of a walk that always goes to the nearest one left, then the smaller id.
 
-    Returns an array of ``lat, lon, step_mm, before``; ``before`` counts the
-    doors of the places visited earlier.
+    Places lie in blocks with boxes around those not yet visited. A step looks
+    only into blocks that begin nearer than the best place found so far.
     """
-    path = "array<struct<lat:double,lon:double,step_mm:bigint,before:bigint>>"
-    start = F.struct(lat.alias("lat"), lon.alias("lon"), F.lit(0).cast("long").alias("before"),
-                     F.col(places).alias("left"), F.array().cast(path).alias("path"))
-
-    def visit(state: Column, _: Column) -> Column:
-        options = F.transform(state["left"], lambda p: F.struct(
-            haversine_mm(state["lat"], state["lon"], p["lat"], p["lon"]).alias("step_mm"),
-            p["first_id"].alias("first_id"), p["lat"].alias("lat"), p["lon"].alias("lon"), p["doors"].alias("doors")))
-        return _with(F.array_min(options), lambda to: F.struct(
-            to["lat"].alias("lat"), to["lon"].alias("lon"), (state["before"] + to["doors"]).alias("before"),
-            F.filter(state["left"], lambda p: p["first_id"] != to["first_id"]).alias("left"),
-            F.concat(state["path"], F.array(F.struct(to["lat"].alias("lat"), to["lon"].alias("lon"), to["step_mm"].alias("step_mm"),
-                                                     state["before"].alias("before")))).alias("path")))
-
-    return F.aggregate(F.col(places), start, visit)["path"]
+    strips = math.isqrt(len(ids) // BLOCK_PLACES) + 1
+    strip = np.empty(len(ids), np.int64)
+    strip[np.argsort(lon, kind="stable")] = np.arange(len(ids)) * strips // len(ids)
+    order = np.lexsort((lat, strip))
+    at, here = _on_sphere(lat[order], lon[order]), _on_sphere(*start)
+    blocks = [at[i : i + BLOCK_PLACES] for i in range(0, len(at), BLOCK_PLACES)]
+    low, high = np.array([b.min(0) for b in blocks]), np.array([b.max(0) for b in blocks])
+    path, stands = np.empty(len(ids), np.int64), start
+    for turn in range(len(path)):
+        gaps = np.maximum(np.maximum(low - here, here - high), 0)
+        near, reach, found = np.einsum("ij,ij->i", gaps, gaps), math.inf, []
+        while near[k := int(near.argmin())] <= reach and near[k] < math.inf:
+            near[k] = math.inf
+            away = blocks[k] - here
+            away = np.einsum("ij,ij->i", away, away)
+            closest = float(away.min())
+            if closest > reach:  # the box is wider than what is left in it
+                left = blocks[k][np.isfinite(away)]
+                low[k], high[k] = (left.min(0), left.max(0)) if len(left) else (math.inf, -math.inf)
+                continue
+            reach = min(reach, (math.sqrt(closest) + 0.002) ** 2)  # 2 mm more, as whole millimetres may tie
+            found += [(float(away[i]), k * BLOCK_PLACES + int(i)) for i in np.flatnonzero(away <= reach)]
+        options = [order[i] for away, i in found if away <= reach]
+        to = options[0] if len(options) == 1 else min(options, key=lambda i: (_millimetres(*stands, lat[i], lon[i]), ids[i]))
+        place = next(i for _, i in found if order[i] == to)
+        path[turn], stands, here = to, (lat[to], lon[to]), at[place].copy()
+        at[place] = math.inf
+    return path
+
+
+def _on_sphere(lat, lon) -> np.ndarray:
+    p, l = np.radians(lat), np.radians(lon)
+    return EARTH_RADIUS_M * np.stack([np.cos(p) * np.cos(l), np.cos(p) * np.sin(l), np.sin(p)], -1)
+
+
+def _millimetres(lat1: float, lon1: float, lat2: float, lon2: float) -> int:
+    p, q, l = math.radians(lat1), math.radians(lat2), math.radians(lon2) - math.radians(lon1)
+    a = math.sin((q - p) / 2) ** 2 + math.cos(p) * math.cos(q) * math.sin(l / 2) ** 2
+    return math.floor(2 * EARTH_RADIUS_M * math.asin(min(math.sqrt(a), 1)) * 1000 + 0.5)
+
+
+def _visit(places: pa.Table) -> pa.Table:
+    """The places of one turf with their ``turn`` on its walk, from 0."""
+    lat, lon, ids = (places.column(c).to_numpy() for c in ("lat", "lon", "first_id"))
+    path = visiting_order(lat, lon, ids, (places.column("start_lat")[0].as_py(), places.column("start_lon")[0].as_py()))
+    return places.take(pa.array(path)).append_column("turn", pa.array(np.arange(len(path))))
 
 
 def walk_order(final: DataFrame) -> DataFrame:
@@ -83,10 +113,14 @@ def walk_order(final: DataFrame) -> DataFrame:
     valid = valid_coordinates("lat", "lon")
     places = members.where(valid).groupBy(*TURF, "lat", "lon").agg(
         F.min("id").alias("first_id"), F.count(F.lit(1)).alias("doors"))
-    walks = places.groupBy(*TURF).agg(F.collect_list(F.struct("first_id", "lat", "lon", "doors")).alias("places"),
-                                      F.sum("doors").alias("located"))
-    walks = walks.select(*TURF, "located", _nearest_next("places", *tile_center("final_turf")).alias("path"))
-    visits = walks.select(*TURF, F.inline("path"))
+    start_lat, start_lon = tile_center("final_turf")
+    places = places.select(*TURF, "lat", "lon", "first_id", "doors", start_lat.alias("start_lat"), start_lon.alias("start_lon"))
+    walks = places.groupBy(*TURF).applyInArrow(
+        _visit, "geo string, final_turf string, lat double, lon double, first_id long, doors long, start_lat double, start_lon double, turn long")
+    on_walk = Window.partitionBy(*TURF).orderBy("turn")
+    step = haversine_mm(F.coalesce(F.lag("lat").over(on_walk), "start_lat"), F.coalesce(F.lag("lon").over(on_walk), "start_lon"), "lat", "lon")
+    before = F.sum("doors").over(on_walk.rowsBetween(Window.unboundedPreceding, 0)) - F.col("doors")
+    visits = walks.select(*TURF, "lat", "lon", step.alias("step_mm"), before.alias("before"))
 
     at_place = Window.partitionBy(*TURF, "lat", "lon").orderBy("id")
     found = members.where(valid).withColumn("_n", F.row_number().over(at_place)).join(visits, [*TURF, "lat", "lon"])
@@ -94,7 +128,7 @@ def walk_order(final: DataFrame) -> DataFrame:
         "step_mm", F.when(F.col("_n") == 1, F.col("step_mm")).otherwise(0))
     in_turf = Window.partitionBy(*TURF).orderBy("id")
     lost = members.where(~valid).withColumn("_n", F.row_number().over(in_turf)).join(
-        walks.select(*TURF, "located"), TURF, "left")
+        members.where(valid).groupBy(*TURF).agg(F.count(F.lit(1)).alias("located")), TURF, "left")
     lost = lost.withColumn("stop", F.coalesce("located", F.lit(0)) + F.col("_n")).withColumn(
         "step_mm", F.lit(None).cast("long"))
     columns = [*TURF, "final_list_number", "stop", "id", "name", "address", "step_mm"]

@@ -7,6 +7,7 @@ import json
 import random
 from itertools import permutations
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from doorgrid.functions.geo import haversine_mm, quadkey
@@ -125,3 +126,17 @@ def test_repairs_fill_gaps_only(spark):
     assert [(got[i].place_source, got[i].geo) for i in (1, 2, 3, 4)] == [("stored", "9"), ("swapped", "2"), ("key", "1"), ("none", None)]
     assert (got[1].quadkey, got[2].lat, got[2].lon) == ("0" * 14, 40.1, -86.1)
     assert (got[3].quadkey, got[4].quadkey, got[4].lat) == (home[:14], None, None)
+
+
+def test_walk_through_many_blocks_goes_to_the_nearest_place_left():
+    """A grid of places, where many steps tie, against a search through all places left."""
+    rnd = random.Random(4)
+    places = [(39 + i * 1e-4, -86 + j * 1e-4) for i in range(30) for j in range(30)] + [(39 + rnd.random(), -86 + rnd.random()) for _ in range(100)]
+    rnd.shuffle(places)
+    stands, left, want = (39.001, -86.001), set(range(len(places))), []
+    while left:
+        want.append(min(left, key=lambda i: (sheets._millimetres(*stands, *places[i]), i)))
+        stands = places[want[-1]]
+        left.remove(want[-1])
+    lat, lon = np.array(places).T
+    assert sheets.visiting_order(lat, lon, np.arange(len(places)), (39.001, -86.001)).tolist() == want
