@@ -73,3 +73,40 @@ def test_areas_of_several_packs(spark, monkeypatch):
     left = sum(_best_gain(a, b) > max(1, 0.01 * (_spread(a) + _spread(b))) for a, b in pairs)
     assert left <= 0.05 * len(pairs)
     assert compact.compact_turfs(doors.limit(0)).count() == 0
+
+
+def test_bounds_never_hide_an_exchange():
+    """Turfs called apart have nothing to exchange, and among the others the best exchange is found."""
+    rng = np.random.default_rng(3)
+    apart = near = 0
+    for away in np.repeat([0.0, 0.01, 0.03, 0.1, 1.0], 40):
+        places = rng.normal([39.5, -86.1], 0.004 * rng.choice([1, 4], (24, 1)), (24, 2))
+        places[12:] += away * rng.normal(size=2)
+        a, b = (compact._Turf(rows, np.radians(places)) for rows in (np.arange(12), np.arange(12, 24)))
+        gain = _best_gain(places[:12], places[12:])
+        if compact._apart(a, b):
+            apart += 1
+            assert gain <= 0
+        elif gain > 1:
+            near += 1
+            assert abs(compact._best_exchange(a, b, 0.9)[0] - gain) < 0.01 * gain + 0.1
+        else:
+            assert compact._best_exchange(a, b, 1.1)[0] <= 1.1
+    assert apart > 20 and near > 20
+
+
+def test_packs_are_spread_over_tasks(spark, monkeypatch):
+    """Exchanges take long for few bytes, so their packs mustn't end up in one task."""
+    files = []
+
+    def stored(rows):
+        kept = compact_stored(rows)
+        files.append(len(kept.inputFiles()) if "moved" in kept.columns else 0)
+        return kept
+
+    compact_stored = compact.stored
+    monkeypatch.setattr(compact, "stored", stored)
+    rng = np.random.default_rng(8)
+    doors = [(i, f"area {i % 12}", *p) for i, p in enumerate(rng.normal([39.5, -86.1], 0.02, (720, 2)).tolist())]
+    assert compact.compact_turfs(spark.createDataFrame(doors, "id long, geo string, lat double, lon double")).count() == 720
+    assert max(files) >= 4
