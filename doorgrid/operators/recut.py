@@ -7,7 +7,8 @@ from one digest for each area, and ``list_members`` cuts just these.
 ``monthly_states`` and ``area_months`` do the same for many months at once. They
 follow from when each target changed, without building every month's universe: an
 area in a month in which it changed is then cut like an area of its own, so a year of
-months takes one run, not twelve.
+months takes one run, not twelve. Where areas are large, ``runs_together`` splits the
+year, so that disk is needed for a few months at a time.
 """
 
 from __future__ import annotations
@@ -24,6 +25,9 @@ from doorgrid.operators.universe import usable_keys
 from doorgrid.params import TurfParams
 from doorgrid.sources.storage import stored
 
+#: Targets that are cut in one go, all their months counted. A million of them take about 0.2 GB of disk.
+ROWS_TOGETHER = 5_000_000
+
 
 def area_digests(universe: DataFrame) -> DataFrame:
     """``geo, digest``: equal exactly when an area holds the same rows, in whatever order."""
@@ -85,6 +89,21 @@ def area_months(states: DataFrame, last: int) -> DataFrame:
     return starts.withColumn("until", F.coalesce(following, F.lit(last + 1)) - 1)
 
 
+def runs_together(states: DataFrame, months: DataFrame, runs: list[int], most: int) -> list[list[int]]:
+    """``runs`` in groups to be cut in one go: as many as hold ``most`` targets in changed areas, or one."""
+    held = states.groupBy("geo", "since", "until").agg(F.count(F.lit(1)).alias("n"))
+    found = months.select("geo", "run").join(held, "geo").where(F.col("run").between(F.col("since"), F.col("until"))).groupBy("run").agg(F.sum("n").alias("n"))
+    sizes = {r["run"]: r["n"] for r in found.collect()}  # one row a run
+    groups, held_now = [], 0
+    for run in runs:
+        held_now += (n := sizes.get(run, 0))
+        if not groups or n and held_now > most:
+            groups.append([])
+            held_now = n
+        groups[-1].append(run)
+    return groups
+
+
 def lists_of_runs(states: DataFrame, months: DataFrame, params: TurfParams = TurfParams()) -> DataFrame:
     """``id, run, geo, final_turf, final_list_number`` of the given area months, all cut in one go."""
     wanted = months.groupBy("geo").agg(F.collect_list("run").alias("_runs"))

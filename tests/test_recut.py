@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
+from urllib.parse import urlparse
 
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from doorgrid.operators.universe import build_universe, usable_keys
 from doorgrid.plans import jobs
 from doorgrid.plans.pipeline import final_lists_from_universe
 from doorgrid.sources import tables
-from doorgrid.sources.storage import published
+from doorgrid.sources.storage import passing_tables, published, stored
 from doorgrid.streaming import feeds
 
 
@@ -66,6 +68,28 @@ def test_months_equal_full_runs(spark, small_dir):
             assert a[3:] != b[3:] or months.index(b["from_month"]) > months.index(a["to_month"]) + 1
 
 
+def test_months_are_cut_in_groups_that_bound_the_disk(spark, small_dir, monkeypatch):
+    rows = [(i, "ab"[i % 2], 1, 4) for i in range(10)] + [(20, "a", 3, 4), (21, None, 2, 4)]
+    states = spark.createDataFrame(rows, "id long, geo string, since int, until int")
+    changed = recut.area_months(states, 4)  # a and b in run 1, a in run 3
+    assert recut.runs_together(states, changed, [1, 2, 3, 4], 16) == [[1, 2, 3, 4]]
+    assert recut.runs_together(states, changed, [1, 2, 3, 4], 15) == [[1, 2], [3, 4]]
+    assert recut.runs_together(states, changed, [1, 3], 1) == [[1], [3]]
+    together = jobs.monthly_returf(spark, small_dir)
+    monkeypatch.setattr(recut, "ROWS_TOGETHER", 3000)
+    monkeypatch.setattr(jobs, "_key", lambda *_: "anew")
+    assert _same(jobs.monthly_returf(spark, small_dir), together)
+
+
+def test_passing_tables_go_with_their_block(spark):
+    kept = stored(spark.range(3))
+    with passing_tables():
+        inner = stored(spark.range(5).repartition(2))
+        assert inner.count() == 5
+        files = inner.inputFiles()
+    assert kept.count() == 3 and files and not any(os.path.exists(urlparse(f).path) for f in files)
+
+
 def _plain_alerts(targets, additions, removals, split_at):
     """Replays every loading time and counts all tiles anew."""
     def events(upto):
