@@ -42,8 +42,9 @@ class FoldedTable:
             spark.catalog.recoverPartitions(self.name)
 
     def _dealt(self, events: DataFrame) -> DataFrame:
-        winners = events.groupBy("id").agg(F.max("ev").alias("ev"))
-        return winners.repartition(self.buckets, "id").select("id", "ev", self._part().alias("part"))
+        # Dealt to the buckets first, all events of an id are together: one shuffle serves both.
+        winners = events.repartition(self.buckets, "id").groupBy("id").agg(F.max("ev").alias("ev"))
+        return winners.select("id", "ev", self._part().alias("part"))
 
     def _part(self) -> F.Column:
         return F.pmod(F.xxhash64("id"), F.lit(self.parts)).cast("int")

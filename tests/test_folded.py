@@ -42,6 +42,13 @@ def test_joins_by_id_read_the_table_without_a_shuffle(spark, tmp_path):
     assert plan.count("Exchange hashpartitioning") == 1 and joined.count() == 50
 
 
+def test_events_are_shuffled_once_on_their_way_to_the_buckets(spark, tmp_path):
+    rows = [(i % 50, i, "a") for i in range(200)]
+    dealt = _table(spark, tmp_path, rows)._dealt(_events(spark, rows))
+    assert dealt._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert {r["id"]: r["ev"]["t"] for r in dealt.collect()} == {i: 150 + i for i in range(50)}
+
+
 def test_a_broken_merge_is_made_good(spark, tmp_path):
     table = _table(spark, tmp_path, [(1, 1, "a"), (2, 1, "a")])
     spark.sql(f"DROP TABLE {table.name}")  # as in a new session; the files stay
