@@ -36,7 +36,7 @@ from doorgrid.operators import changes
 from doorgrid.operators.alerts import split_alerts
 from doorgrid.operators.cut import assign_turfs
 from doorgrid.operators.lists import number_turfs
-from doorgrid.operators.universe import build_universe, distinct_targets
+from doorgrid.operators.universe import build_universe
 from doorgrid.sources import tables
 from doorgrid.sources.folded import FoldedTable
 from doorgrid.sources.storage import data_tag, fingerprint, is_complete, output_root, read_stored, write_table
@@ -72,9 +72,9 @@ def _feed_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _known_events(spark: SparkSession, data_dir: str, log: str) -> DataFrame:
-    """The exported targets as events, and all feed rows in the journal."""
+    """The exported targets as events, copies included, and all feed rows in the journal."""
     base = changes.change_events(
-        distinct_targets(tables.read_targets(spark, data_dir)),
+        tables.read_targets(spark, data_dir),
         spark.createDataFrame([], tables.SCHEMAS["target_additions"]),
         spark.createDataFrame([], tables.SCHEMAS["target_removals"]),
     )
