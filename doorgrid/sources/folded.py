@@ -51,7 +51,7 @@ class FoldedTable:
 
     def _create(self, events: DataFrame) -> None:
         self._fs.create(self._mark, True).close()
-        writer = self._dealt(stored(events)).write.mode("overwrite").partitionBy("part").bucketBy(self.buckets, "id").sortBy("id")
+        writer = self._dealt(events).write.mode("overwrite").partitionBy("part").bucketBy(self.buckets, "id").sortBy("id")
         writer.option("path", self.path).saveAsTable(self.name, format="parquet")
         self._fs.delete(self._mark, False)
 
