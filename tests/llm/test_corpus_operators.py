@@ -17,7 +17,7 @@ from doorgrid.llm import queries
 from doorgrid.llm.byte_level import ByteLevelIds
 from doorgrid.llm.components import connected_components
 from doorgrid.llm.mixing import cyclic_weights, mix_sources, mixed_documents, split_blocks, targets
-from doorgrid.llm.perplexity import judge_quality, kneser_ney
+from doorgrid.llm.perplexity import grams, judge_quality, kneser_ney
 from doorgrid.llm.pieces import PieceCoder, Vocabulary, encode_pieces
 from doorgrid.llm.repeats import repeated_passages
 from doorgrid.llm.secrets import hide_secrets, judge_secrets
@@ -126,8 +126,11 @@ def test_shares_and_splitting_tree():
 
 
 def test_quality_model_is_a_distribution_and_rejects_noise(spark, documents, medium_dir):
-    counts = np.random.default_rng(1).poisson(0.05, 64**3)
-    assert np.allclose(np.exp(kneser_ney(counts).reshape(-1, 64).astype(float)).sum(axis=1), 1, atol=1e-4)
+    contexts = np.random.default_rng(1).integers(97, 101, (300, 4)) << np.array([32, 24, 16, 8])
+    contexts = np.unique(contexts.sum(axis=1) & ~0xFF00 | 101 << 8)
+    counts = np.random.default_rng(1).poisson(0.05, (len(contexts), 256))
+    likely = np.exp(kneser_ney((contexts[:, None] | np.arange(256)).ravel(), counts.ravel())).reshape(-1, 256)
+    assert np.allclose(likely.sum(axis=1), 1, atol=1e-4)
     labels = spark.read.parquet(f"{medium_dir}/labels.parquet").toPandas()
     judged = queries.document_quality(spark, medium_dir).toPandas().merge(labels, on="doc_id")
     good = judged[(judged.quality == 1) & (judged.toxic == 0)]
@@ -136,6 +139,24 @@ def test_quality_model_is_a_distribution_and_rejects_noise(spark, documents, med
     assert len(odd) == documents.count() and not any(r["keep"] for r in odd if r["doc_id"] in (0, 1))
 
 
+def test_quality_model_tells_all_bytes_apart(spark):
+    # Made-up text in capitals, and the same with capitals that no trusted text has.
+    texts = [_words(150, 100 + i).upper() for i in range(60)]
+    other = [t.translate(str.maketrans("ABDEILNORSTU", "CFGHJKMPQVWX")) for t in texts[:10]]
+    rows = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts + other)], "doc_id long, text string, lang string")
+    kept = {r["doc_id"] for r in judge_quality(rows, spark.range(60).toDF("doc_id")).where("keep").collect()}
+    assert kept <= set(range(60)) and len(kept) >= 57
+
+
+def test_quality_grams_stay_within_their_text():
+    data, bounds = np.frombuffer(b"abcdefgxhi", np.uint8), np.array([0, 7, 8, 8, 10])
+    (first, found), = grams(data, bounds)
+    assert first == 0 and [int(g).to_bytes(5, "big").lstrip(b"\0") for g in found] == [b"a", b"ab", b"abc", b"abcd", b"abcde", b"bcdef", b"cdefg", b"x", b"h", b"hi"]
+    long = np.random.default_rng(1).integers(1, 256, (1 << 20) + 9).astype(np.uint8)
+    parts = list(grams(long, np.array([0, len(long)])))
+    assert [a for a, _ in parts] == [0, 1 << 20] and int(parts[1][1][0]).to_bytes(5, "big") == long[(1 << 20) - 4 : (1 << 20) + 1].tobytes()
+
+
 @pytest.fixture(scope="module")
 def vocabulary():
     return queries.piece_vocabulary()
