@@ -148,6 +148,16 @@ def test_quality_model_tells_all_bytes_apart(spark):
     assert kept <= set(range(60)) and len(kept) >= 57
 
 
+def test_poor_text_goes_at_the_limits_of_trusted_text(spark, tmp_path):
+    # Made-up text in capitals, and the same with one word in 20 of capitals that no trusted text has.
+    texts = [_words(150, 200 + i).upper() for i in range(70)]
+    spoilt = [" ".join("QZXVK" if i % 20 == 7 else w for i, w in enumerate(t.split())) for t in texts[:10]]
+    rows = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts + spoilt)], "doc_id long, text string, lang string")
+    spark.createDataFrame([(i, 1, 0) for i in range(60)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    kept = {r["doc_id"] for r in corpus_pipeline.drop_poor_text(spark, rows, str(tmp_path)).collect()}
+    assert kept <= set(range(70)) and len(kept) >= 63
+
+
 def test_quality_grams_stay_within_their_text():
     data, bounds = np.frombuffer(b"abcdefgxhi", np.uint8), np.array([0, 7, 8, 8, 10])
     (first, found), = grams(data, bounds)
